@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from girder.operators import health, readings
+from girder.operators import advice, costs, health, readings, risk
 from girder.sources.store import Store
 from girder.sources.tables import Tables
 
@@ -66,3 +66,15 @@ def damage_forecast_report(spark: SparkSession, root: str) -> DataFrame:
 def damage_forecast_all_kinds(spark: SparkSession, root: str) -> DataFrame:
     """Damage forecast for every sensor kind, ranked within each kind."""
     return health.damage_forecast_all_kinds(Tables(spark, root).sensor_readings)
+
+
+def repair_advice_report(spark: SparkSession, root: str) -> DataFrame:
+    """Advise repairs per room and repair type and replace the repair_advice table."""
+    t = Tables(spark, root)
+    wear = readings.sensor_wear_index(readings.reading_impact_scores(t.sensor_readings, t.hazard_impacts))
+    probability = risk.hazard_probability(t.hazard_impacts, t.buildings)
+    exposure = risk.sensor_hazard_exposure(t.sensor_readings, t.buildings, t.areas, probability)
+    jobs = costs.job_cost(t.stages, t.work_shifts, t.workers, t.material_orders, t.materials)
+    estimate = costs.repair_cost_estimate(jobs, t.sensor_readings)
+    result = advice.repair_advice(wear, exposure, estimate)
+    return Store(spark).write_snapshot(result, "repair_advice")

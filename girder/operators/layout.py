@@ -25,23 +25,16 @@ def avg_floors_by_safety(buildings: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def openings(rooms: DataFrame) -> DataFrame:
-    """One row per door or window, with its owner room's key and size."""
-    return rooms.select(
-        *ROOM_KEY, "length", "width", "min_height", "max_height", F.explode("openings").alias("o")
-    ).select(
+    """One row per door or window, with its owner room's key and dimensions (``room_*``)."""
+    exploded = rooms.select(
         *ROOM_KEY,
-        "length",
-        "width",
-        "min_height",
-        "max_height",
-        F.col("o.kind").alias("kind"),
-        F.col("o.opening_id").alias("opening_id"),
-        F.col("o.to_building_id").alias("to_building_id"),
-        F.col("o.to_floor_id").alias("to_floor_id"),
-        F.col("o.to_room_id").alias("to_room_id"),
-        F.col("o.height").alias("height"),
-        F.col("o.width").alias("opening_width"),
-        F.col("o.distance").alias("distance"),
-        F.col("o.orientation").alias("orientation"),
-        F.col("o.door_type").alias("door_type"),
+        F.col("length").alias("room_length"),
+        F.col("width").alias("room_width"),
+        F.col("min_height").alias("room_min_height"),
+        F.col("max_height").alias("room_max_height"),
+        F.explode("openings").alias("o"),
+    )
+    fields = ["kind", "opening_id", "to_building_id", "to_floor_id", "to_room_id", "height", "width", "distance", "orientation", "door_type"]
+    return exploded.select(
+        *ROOM_KEY, "room_length", "room_width", "room_min_height", "room_max_height", *[F.col(f"o.{f}").alias(f) for f in fields]
     )

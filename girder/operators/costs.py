@@ -34,11 +34,18 @@ def job_keys(stages: DataFrame) -> DataFrame:
     return job_list(stages).select(*JOB_KEY).distinct()
 
 
-def purchase_cost(orders: DataFrame, materials: DataFrame) -> DataFrame:
-    """Every order priced as unit_price x quantity from the exact (material, supplier) price."""
+def price_orders(orders: DataFrame, materials: DataFrame) -> DataFrame:
+    """Orders with all their columns and total_cost = unit_price x quantity from the
+    exact (material, supplier) price; NULL when no price matches."""
     prices = materials.select("material_name", "supplier_name", "unit_price")
     priced = orders.drop("total_cost").join(prices, ["material_name", "supplier_name"], "left")
-    return priced.select(
+    priced = priced.withColumn("total_cost", (F.col("unit_price") * F.col("quantity")).cast("long"))
+    return priced.select(*orders.columns) if "total_cost" in orders.columns else priced.drop("unit_price")
+
+
+def purchase_cost(orders: DataFrame, materials: DataFrame) -> DataFrame:
+    """Every order priced as unit_price x quantity, overwriting any supplied total."""
+    return price_orders(orders, materials).select(
         "lot_code",
         "building_id",
         "project_code",
@@ -47,7 +54,7 @@ def purchase_cost(orders: DataFrame, materials: DataFrame) -> DataFrame:
         "material_name",
         "supplier_name",
         "quantity",
-        (F.col("unit_price") * F.col("quantity")).cast("long").alias("total_cost"),
+        "total_cost",
     )
 
 
@@ -82,35 +89,44 @@ def stage_material_cost(stages: DataFrame, orders: DataFrame, materials: DataFra
     return per_job.groupBy(*STAGE_KEY).agg(F.sum("material_cost").alias("material_cost"))
 
 
-def stage_cost(
-    stages: DataFrame, shifts: DataFrame, workers: DataFrame, orders: DataFrame, materials: DataFrame
-) -> DataFrame:
-    """Labour, material and total cost of every stage key.
+def job_cost_parts(shifts: DataFrame, workers: DataFrame, orders: DataFrame, materials: DataFrame) -> DataFrame:
+    """Per job key: wage-seconds of labour and material cost (either may be NULL)."""
+    return job_wage_seconds(shifts, workers).join(job_material_cost(orders, materials), JOB_KEY, "full")
+
+
+def stage_cost_from_jobs(stages: DataFrame, parts: DataFrame) -> DataFrame:
+    """Stage costs from per-job cost parts (see ``job_cost_parts``).
 
     cost = labour + material rounded, but 0 when either part is missing.
     """
     keys = stages.select(*STAGE_KEY).distinct()
-    listed = job_keys(stages)
-    labour = (
-        job_wage_seconds(shifts, workers)
-        .join(listed, JOB_KEY, "left_semi")
-        .groupBy(*STAGE_KEY)
-        .agg(F.sum("wage_seconds").alias("wage_seconds"))
+    listed = parts.join(job_keys(stages), JOB_KEY, "left_semi")
+    sums = listed.groupBy(*STAGE_KEY).agg(
+        F.sum("wage_seconds").alias("wage_seconds"),
+        F.sum("material_cost").alias("material_cost"),
+        F.count("material_cost").alias("__orders"),
     )
-    material = stage_material_cost(stages, orders, materials)
-    joined = keys.join(labour, STAGE_KEY, "left").join(material, STAGE_KEY, "left")
+    sums = sums.withColumn("material_cost", F.when(F.col("__orders") > 0, F.col("material_cost")))
+    joined = keys.join(sums.drop("__orders"), STAGE_KEY, "left")
     total_seconds = F.col("wage_seconds") + F.col("material_cost") * F.lit(SECONDS_PER_HOUR)
     cost = F.round(total_seconds.cast(T.DecimalType(38, 0)) / F.lit(SECONDS_PER_HOUR), 0).cast("long")
     return joined.select(
         *STAGE_KEY,
         _labour("wage_seconds").alias("labour_cost"),
-        "material_cost",
+        F.col("material_cost").cast("long").alias("material_cost"),
         F.when(F.col("wage_seconds").isNotNull() & F.col("material_cost").isNotNull(), cost)
         .otherwise(F.lit(0).cast("long"))
         .alias("cost"),
     )
 
 
+def stage_cost(
+    stages: DataFrame, shifts: DataFrame, workers: DataFrame, orders: DataFrame, materials: DataFrame
+) -> DataFrame:
+    """Labour, material and total cost of every stage key."""
+    return stage_cost_from_jobs(stages, job_cost_parts(shifts, workers, orders, materials))
+
+
 def project_cost(projects: DataFrame, stage_costs: DataFrame) -> DataFrame:
     """Projects with total_cost = sum of their stage costs (kept as entered without stages)."""
     sums = stage_costs.groupBy(*PROJECT_KEY).agg(F.sum("cost").alias("_stage_total"), F.count(F.lit(1)).alias("_n"))

@@ -6,24 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from girder.functions import exact, half_away, margin_status, rank_by
-from girder.operators.readings import alarm_sequence, alarm_statistics
+from girder.operators.readings import alarm_sequence_of, alarm_statistics, measured_alarms
 
 HEALTH_URGENT_CUT = 5
 FORECAST_URGENT_CUT = 1
 LAST_DATE = "9999-12-31"
 
 
-def building_health(readings: DataFrame) -> DataFrame:
-    """Health rating per building with a measured alarm.
+def health_margins(readings: DataFrame) -> DataFrame:
+    """Unrounded health margin per building with a measured alarm (``building_id``, ``raw``).
 
     s = sum of values over the distinct alarm tuples; margin = 100 - (s mod 100),
-    floored at 0, so the scale wraps at every hundred. priority ranks the
-    unrounded margin ascending (unknown margins first).
+    floored at 0, so the scale wraps at every hundred.
     """
-    sums = alarm_sequence(readings).groupBy("building_id").agg(F.sum(exact("value")).alias("s"))
+    return margins_from_alarms(measured_alarms(readings))
+
+
+def margins_from_alarms(alarms: DataFrame) -> DataFrame:
+    """``health_margins`` over rows that are already measured alarms."""
+    sums = alarm_sequence_of(alarms).groupBy("building_id").agg(F.sum(exact("value")).alias("s"))
     raw = F.lit(100) - (F.col("s") % 100)
-    rated = sums.withColumn("raw", F.when(F.col("s").isNotNull(), F.greatest(raw, F.lit(0))))
-    ranked = rank_by(rated, [F.col("raw").asc_nulls_first()], out="priority")
+    return sums.select("building_id", F.when(F.col("s").isNotNull(), F.greatest(raw, F.lit(0))).alias("raw"))
+
+
+def rate_buildings(margins: DataFrame) -> DataFrame:
+    """Rank unrounded margins ascending (unknown first) and band them."""
+    ranked = rank_by(margins, [F.col("raw").asc_nulls_first()], out="priority")
     return ranked.select(
         "building_id",
         half_away("raw").alias("margin"),
@@ -32,6 +40,11 @@ def building_health(readings: DataFrame) -> DataFrame:
     )
 
 
+def building_health(readings: DataFrame) -> DataFrame:
+    """Health rating per building with a measured alarm."""
+    return rate_buildings(health_margins(readings))
+
+
 def _forecast_columns(stats: DataFrame) -> DataFrame:
     """Margin and the two extrapolated damage dates per alarm_statistics row."""
     raw = F.when(F.col("sum_value").isNotNull(), F.greatest(F.lit(100.0) - F.col("sum_value"), F.lit(0.0)))
@@ -63,7 +76,8 @@ def _forecast_output(ranked: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-_FORECAST_ORDER = [F.col("raw").asc_nulls_first(), F.col("earliest_date").asc_nulls_first()]
+def _forecast_order() -> list:
+    return [F.col("raw").asc_nulls_first(), F.col("earliest_date").asc_nulls_first()]
 
 
 def damage_forecast(readings: DataFrame, sensor_kind: str = "gyroscope") -> DataFrame:
@@ -74,12 +88,12 @@ def damage_forecast(readings: DataFrame, sensor_kind: str = "gyroscope") -> Data
     last_date + margin / min_value * mean_gap days.
     """
     stats = _forecast_columns(alarm_statistics(readings, sensor_kind))
-    ranked = rank_by(stats, _FORECAST_ORDER, out="priority")
+    ranked = rank_by(stats, _forecast_order(), out="priority")
     return _forecast_output(ranked, ["building_id"])
 
 
 def damage_forecast_all_kinds(readings: DataFrame) -> DataFrame:
     """The damage forecast for every sensor kind, ranked within each kind."""
     stats = _forecast_columns(alarm_statistics(readings))
-    ranked = rank_by(stats, _FORECAST_ORDER, out="priority", within=["sensor_kind"])
+    ranked = rank_by(stats, _forecast_order(), out="priority", within=["sensor_kind"])
     return _forecast_output(ranked, ["sensor_kind", "building_id"])

@@ -100,7 +100,12 @@ def alarm_gaps(readings: DataFrame) -> DataFrame:
 
 def alarm_sequence(readings: DataFrame) -> DataFrame:
     """Distinct (serial, building_id, event_date, value, next_date) over all sensor kinds."""
-    linked = _linked_copies(measured_alarms(readings))
+    return alarm_sequence_of(measured_alarms(readings))
+
+
+def alarm_sequence_of(alarms: DataFrame) -> DataFrame:
+    """``alarm_sequence`` over rows that are already measured alarms."""
+    linked = _linked_copies(alarms)
     next_dates = (
         F.when(F.col("is_last") & (F.col("n_copies") > 1), F.array("event_date", "next_day"))
         .when(F.col("is_last"), F.array("next_day"))

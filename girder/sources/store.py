@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -49,7 +50,7 @@ class Store:
     def write_snapshot(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Store ``df`` as the newest snapshot of table ``name`` and return the stored rows."""
         version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-        path = f"{self.table_dir(name)}/snapshot={version}"
+        path = f"{self.table_dir(name)}/snapshot-{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -57,7 +58,7 @@ class Store:
         return self.spark.read.parquet(path)
 
     def latest_snapshot(self, name: str) -> str | None:
-        for child in reversed(self._children(self.table_dir(name), "snapshot=")):
+        for child in reversed(self._children(self.table_dir(name), "snapshot-")):
             path = f"{self.table_dir(name)}/{child}"
             if self._exists(f"{path}/{SUCCESS}"):
                 return path
@@ -71,11 +72,11 @@ class Store:
 
     # ------------------------------------------------------------------ batches
     def _batch_dir(self, name: str, batch_id: int) -> str:
-        return f"{self.table_dir(name)}/batch={batch_id:012d}"
+        return f"{self.table_dir(name)}/batch-{batch_id:012d}"
 
     def committed_attempt(self, name: str, batch_id: int) -> str | None:
         base = self._batch_dir(name, batch_id)
-        for child in self._children(base, "attempt="):
+        for child in self._children(base, "attempt-"):
             if self._exists(f"{base}/{child}/{SUCCESS}"):
                 return f"{base}/{child}"
         return None
@@ -87,7 +88,7 @@ class Store:
         """
         if self.committed_attempt(name, batch_id) is not None:
             return False
-        path = f"{self._batch_dir(name, batch_id)}/attempt={uuid.uuid4().hex[:12]}"
+        path = f"{self._batch_dir(name, batch_id)}/attempt-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -95,8 +96,8 @@ class Store:
         return True
 
     def next_batch_id(self, name: str) -> int:
-        batches = self._children(self.table_dir(name), "batch=")
-        return int(batches[-1].split("=", 1)[1]) + 1 if batches else 0
+        batches = self._children(self.table_dir(name), "batch-")
+        return int(batches[-1].split("-", 1)[1]) + 1 if batches else 0
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Append ``df`` to ``name`` as a new batch; returns its batch id (single writer assumed)."""
@@ -106,8 +107,8 @@ class Store:
 
     def batch_paths(self, name: str, below: int | None = None) -> list[str]:
         paths = []
-        for child in self._children(self.table_dir(name), "batch="):
-            batch_id = int(child.split("=", 1)[1])
+        for child in self._children(self.table_dir(name), "batch-"):
+            batch_id = int(child.split("-", 1)[1])
             if below is not None and batch_id >= below:
                 continue
             attempt = self.committed_attempt(name, batch_id)
@@ -120,4 +121,7 @@ class Store:
         paths = self.batch_paths(name, below)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # Each committed attempt is its own table root (it may hold partition
+        # folders), so attempts are read separately and unioned.
+        frames = [self.spark.read.schema(schema).parquet(p) for p in paths]
+        return reduce(lambda a, b: a.unionByName(b), frames)

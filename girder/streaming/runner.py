@@ -20,7 +20,7 @@ class StreamRun:
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> StreamRun:
-        return cls(spark, f"{store_dir(spark)}/streams/{name}/run={new_run_id()}")
+        return cls(spark, f"{store_dir(spark)}/streams/{name}/run-{new_run_id()}")
 
     @property
     def checkpoint(self) -> str:
@@ -36,7 +36,7 @@ class StreamRun:
 
 def run_available(writer: DataStreamWriter, run: StreamRun, name: str) -> None:
     """Process everything available now, in as many micro-batches as the source yields, then stop."""
-    query = writer.option("checkpointLocation", run.checkpoint).queryName(f"{name}_{run.folder.rsplit('=', 1)[-1]}")
+    query = writer.option("checkpointLocation", run.checkpoint).queryName(f"{name}_{run.folder.rsplit('-', 1)[-1]}")
     handle = query.trigger(availableNow=True).start()
     handle.awaitTermination()
     failure = handle.exception()

@@ -3,7 +3,11 @@ so they stay inside whole-stage code generation."""
 
 from girder.functions.expressions import (
     EXACT,
+    MICRO,
     exact,
+    exact_sum,
+    from_micro,
+    micro,
     half_away,
     margin_status,
     remainder,
@@ -14,7 +18,11 @@ from girder.functions.ranking import rank_by
 
 __all__ = [
     "EXACT",
+    "MICRO",
     "exact",
+    "exact_sum",
+    "from_micro",
+    "micro",
     "half_away",
     "margin_status",
     "rank_by",

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Measures are summed as decimals with six places, so sums, remainders and
-# band edges do not depend on the order in which partitions are combined.
-EXACT = T.DecimalType(24, 6)
+# Measures are taken to six decimal places and summed as whole millionths
+# (64-bit integers), so sums, remainders and band edges do not depend on the
+# order in which partitions are combined, and the aggregation buffer stays a
+# fixed-width long that hash aggregation can update in place.
+EXACT = T.DecimalType(38, 6)
+MICRO = 1_000_000
 
 
 def exact(col: Column | str) -> Column:
@@ -16,6 +19,21 @@ def exact(col: Column | str) -> Column:
     return c.cast(EXACT)
 
 
+def micro(col: Column | str) -> Column:
+    """A measure in whole millionths (NULL stays NULL)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.round(c * F.lit(MICRO), 0).cast("long")
+
+
+def exact_sum(col: Column | str) -> Column:
+    """Exact sum of a measure to six decimal places, as ``decimal(38,6)``."""
+    return from_micro(F.sum(micro(col)))
+
+
+def from_micro(col: Column) -> Column:
+    return (col.cast(T.DecimalType(38, 0)) / F.lit(MICRO)).cast(EXACT)
+
+
 def half_away(col: Column | str, to: str = "long") -> Column:
     """Round half away from zero (Spark's HALF_UP) and cast to an integer type."""
     c = F.col(col) if isinstance(col, str) else col

@@ -18,8 +18,9 @@ def repair_advice(wear: DataFrame, exposure: DataFrame, estimate: DataFrame) ->
     Each sensor's wear rows are the same apart from the exposure, so exposure is
     reduced to each sensor's best hazard before the join; the join then adds no rows.
     """
-    best_hazard = Window.partitionBy("serial").orderBy(F.col("probability").desc(), F.col("hazard_id").desc())
-    best = exposure.withColumn("_rn", F.row_number().over(best_hazard)).where(F.col("_rn") == 1).drop("_rn")
+    best = exposure.groupBy("serial").agg(F.max(F.struct("probability", "hazard_id")).alias("_best")).select(
+        "serial", F.col("_best.probability").alias("probability"), F.col("_best.hazard_id").alias("hazard_id")
+    )
     joined = wear.join(best, "serial").join(
         estimate.withColumnRenamed("job_type", "repair_type"), "repair_type"
     )

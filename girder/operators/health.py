@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from girder.functions import exact, half_away, margin_status, rank_by
+from girder.functions import exact_sum, half_away, margin_status, rank_by
 from girder.operators.readings import alarm_sequence_of, alarm_statistics, measured_alarms
 
 HEALTH_URGENT_CUT = 5
@@ -24,7 +24,7 @@ def health_margins(readings: DataFrame) -> DataFrame:
 
 def margins_from_alarms(alarms: DataFrame) -> DataFrame:
     """``health_margins`` over rows that are already measured alarms."""
-    sums = alarm_sequence_of(alarms).groupBy("building_id").agg(F.sum(exact("value")).alias("s"))
+    sums = alarm_sequence_of(alarms).groupBy("building_id").agg(exact_sum("value").alias("s"))
     raw = F.lit(100) - (F.col("s") % 100)
     return sums.select("building_id", F.when(F.col("s").isNotNull(), F.greatest(raw, F.lit(0))).alias("raw"))
 

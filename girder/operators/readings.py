@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from girder.functions import exact
+from girder.functions import exact_sum
 
 SHARED_COLUMNS = [
     "serial",
@@ -131,7 +131,7 @@ def alarm_statistics(readings: DataFrame, sensor_kind: str | None = None) -> Dat
         F.count(F.lit(1)).alias("n_alarms"),
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
-        F.sum(exact("value")).alias("_sum"),
+        exact_sum("value").alias("_sum"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
@@ -181,7 +181,11 @@ def reading_impact_scores(readings: DataFrame, impacts: DataFrame) -> DataFrame:
 
     post_impact = 10 - impact level (NULL without an impact); baseline = 7 * (10 - value).
     """
-    union = reading_union(readings)
+    return scores_from_union(reading_union(readings), impacts)
+
+
+def scores_from_union(union: DataFrame, impacts: DataFrame) -> DataFrame:
+    """``reading_impact_scores`` over an already de-duplicated ``reading_union``."""
     hits = impacts.select("building_id", "event_date", "hazard_id", "level")
     joined = union.join(hits, ["building_id", "event_date"], "left")
     return joined.select(
@@ -201,8 +205,8 @@ def reading_impact_scores(readings: DataFrame, impacts: DataFrame) -> DataFrame:
 def sensor_wear_index(scores: DataFrame) -> DataFrame:
     """Per sensor and repair type: summed scores modulo 10 (sign kept) and its latest room."""
     grouped = scores.groupBy("serial", "repair_type").agg(
-        F.sum(exact("post_impact")).alias("_post"),
-        F.sum(exact("baseline")).alias("_base"),
+        exact_sum("post_impact").alias("_post"),
+        exact_sum("baseline").alias("_base"),
         F.max(F.struct("event_date", "building_id", "floor_id", "room_id")).alias("_last"),
     )
     return grouped.select(

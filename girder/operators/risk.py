@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from girder.functions import EXACT, exact, rank_by
+from girder.functions import MICRO, micro, rank_by
 
 _PAIR = ["hazard_id", "area_id"]
 
@@ -22,11 +22,13 @@ def impacts_with_area(impacts: DataFrame, buildings: DataFrame) -> DataFrame:
 
 
 def impact_score(impacts: DataFrame) -> F.Column:
-    return (exact("level") - exact("distance") / F.lit(100)).cast(EXACT)
+    """level - distance / 100, in whole millionths."""
+    return micro("level") - F.col("distance").cast("long") * F.lit(MICRO // 100)
 
 
 def _round_mean(total: str, count: str) -> F.Column:
-    mean = F.col(total).cast(T.DecimalType(38, 6)) / F.col(count).cast(T.DecimalType(20, 0))
+    """Mean of scores summed in millionths, rounded half away from zero."""
+    mean = F.col(total).cast(T.DecimalType(38, 0)) / (F.col(count).cast(T.DecimalType(20, 0)) * F.lit(MICRO))
     return F.when(F.col(count) > 0, F.round(mean, 0).cast("long"))
 
 
@@ -89,9 +91,9 @@ def area_total_risk(areas: DataFrame, current: DataFrame) -> DataFrame:
     sums = current.groupBy("area_id").agg(
         F.sum("risk_coefficient").alias("total"), F.count("risk_coefficient").alias("n")
     )
-    return areas.join(sums, "area_id", "left").select(
-        *areas.columns, _round_mean("total", "n").alias("total_risk")
-    )
+    mean = F.col("total").cast(T.DecimalType(38, 0)) / F.col("n").cast(T.DecimalType(20, 0))
+    total_risk = F.when(F.col("n") > 0, F.round(mean, 0).cast("long"))
+    return areas.join(sums, "area_id", "left").select(*areas.columns, total_risk.alias("total_risk"))
 
 
 def area_risk_change(

@@ -69,12 +69,17 @@ def damage_forecast_all_kinds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_advice_report(spark: SparkSession, root: str) -> DataFrame:
-    """Advise repairs per room and repair type and replace the repair_advice table."""
+    """Advise repairs per room and repair type and replace the repair_advice table.
+
+    Wear, exposure and the repair types called for all derive from one
+    de-duplicated reading set, so the readings are scanned and shuffled once.
+    """
     t = Tables(spark, root)
-    wear = readings.sensor_wear_index(readings.reading_impact_scores(t.sensor_readings, t.hazard_impacts))
+    union = readings.reading_union(t.sensor_readings)
+    wear = readings.sensor_wear_index(readings.scores_from_union(union, t.hazard_impacts))
     probability = risk.hazard_probability(t.hazard_impacts, t.buildings)
-    exposure = risk.sensor_hazard_exposure(t.sensor_readings, t.buildings, t.areas, probability)
+    exposure = risk.sensor_hazard_exposure(union, t.buildings, t.areas, probability)
     jobs = costs.job_cost(t.stages, t.work_shifts, t.workers, t.material_orders, t.materials)
-    estimate = costs.repair_cost_estimate(jobs, t.sensor_readings)
+    estimate = costs.repair_cost_estimate(jobs, union)
     result = advice.repair_advice(wear, exposure, estimate)
     return Store(spark).write_snapshot(result, "repair_advice")

@@ -4,24 +4,15 @@ of every stored derived value in dependency order."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from girder.operators import advice, costs, health, layout, readings, risk, workforce
 from girder.sources.store import Store
 from girder.sources.tables import Tables
 
-_SUMMARY = T.StructType(
-    [
-        T.StructField("step", T.IntegerType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("path", T.StringType()),
-    ]
-)
-
-
 def _summary(spark: SparkSession, store: Store, written: list[tuple[str, str]]) -> DataFrame:
     """One row per stored result with its row count, counted by Spark from the stored files."""
     frames = []
@@ -37,11 +28,12 @@ def _summary(spark: SparkSession, store: Store, written: list[tuple[str, str]])
 def report_builders(t: Tables) -> dict[str, Callable[[], DataFrame]]:
     """The seven operations reports, the health report and both analytics."""
     def advice_report() -> DataFrame:
-        wear = readings.sensor_wear_index(readings.reading_impact_scores(t.sensor_readings, t.hazard_impacts))
+        union = readings.reading_union(t.sensor_readings)
+        wear = readings.sensor_wear_index(readings.scores_from_union(union, t.hazard_impacts))
         probability = risk.hazard_probability(t.hazard_impacts, t.buildings)
-        exposure = risk.sensor_hazard_exposure(t.sensor_readings, t.buildings, t.areas, probability)
+        exposure = risk.sensor_hazard_exposure(union, t.buildings, t.areas, probability)
         jobs = costs.job_cost(t.stages, t.work_shifts, t.workers, t.material_orders, t.materials)
-        return advice.repair_advice(wear, exposure, costs.repair_cost_estimate(jobs, t.sensor_readings))
+        return advice.repair_advice(wear, exposure, costs.repair_cost_estimate(jobs, union))
 
     def area_change() -> DataFrame:
         totals = risk.area_total_risk(t.areas, risk.current_risk(t.risk_surveys, t.hazard_impacts, t.buildings))
@@ -66,18 +58,23 @@ def report_builders(t: Tables) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def report_suite(spark: SparkSession, root: str) -> DataFrame:
+def report_suite(spark: SparkSession, root: str, parallelism: int = 4) -> DataFrame:
     """Run every report against one read of the tables and store each as a snapshot.
 
     The input tables are listed once, so every report sees the same files.
+    The reports are independent Spark jobs and are submitted concurrently.
     Returns one row per stored report with its path and row count.
     """
     t = Tables(spark, root)
     store = Store(spark)
-    written = []
-    for name, build in report_builders(t).items():
-        store.write_snapshot(build(), f"reports/{name}")
-        written.append((name, store.latest_snapshot(f"reports/{name}")))
+    builders = report_builders(t)
+
+    def write(name: str) -> tuple[str, str]:
+        store.write_snapshot(builders[name](), f"reports/{name}")
+        return name, store.latest_snapshot(f"reports/{name}")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        written = list(pool.map(write, builders))
     return _summary(spark, store, written)
 
 
@@ -86,21 +83,32 @@ def derived_values_refresh(spark: SparkSession, root: str) -> DataFrame:
 
     Order prices, then stage costs, project costs and progress, then current
     and historical risk, then area totals. Each step reads the stored output
-    of the step before it, so a failure leaves earlier steps complete.
+    of the step it depends on; independent chains run as concurrent jobs.
     """
     t = Tables(spark, root)
     store = Store(spark)
-    written = []
 
-    def keep(name: str, df: DataFrame) -> DataFrame:
+    def keep(name: str, df: DataFrame) -> tuple[str, str, DataFrame]:
         stored = store.write_snapshot(df, name)
-        written.append((name, store.latest_snapshot(name)))
-        return stored
-
-    keep("material_orders", costs.price_orders(t.material_orders, t.materials))
-    stage_costs = keep("stage_costs", costs.stage_cost(t.stages, t.work_shifts, t.workers, t.material_orders, t.materials))
-    keep("projects", costs.project_progress(costs.project_cost(t.projects, stage_costs), t.stages))
-    current = keep("risk_current", risk.current_risk(t.risk_surveys, t.hazard_impacts, t.buildings))
-    keep("risk_history", risk.historical_risk(t.risk_surveys, t.hazard_impacts, t.buildings))
-    keep("areas", risk.area_total_risk(t.areas, current))
-    return _summary(spark, store, written)
+        return name, store.latest_snapshot(name), stored
+
+    def cost_chain() -> list[tuple[str, str, DataFrame]]:
+        prices = keep("material_orders", costs.price_orders(t.material_orders, t.materials))
+        stage_costs = keep("stage_costs", costs.stage_cost(t.stages, t.work_shifts, t.workers, t.material_orders, t.materials))
+        projects = keep("projects", costs.project_progress(costs.project_cost(t.projects, stage_costs[2]), t.stages))
+        return [prices, stage_costs, projects]
+
+    def risk_chain() -> list[tuple[str, str, DataFrame]]:
+        current = keep("risk_current", risk.current_risk(t.risk_surveys, t.hazard_impacts, t.buildings))
+        areas = keep("areas", risk.area_total_risk(t.areas, current[2]))
+        return [current, areas]
+
+    def history_chain() -> list[tuple[str, str, DataFrame]]:
+        return [keep("risk_history", risk.historical_risk(t.risk_surveys, t.hazard_impacts, t.buildings))]
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        chains = [pool.submit(c) for c in (cost_chain, risk_chain, history_chain)]
+        done = [step for chain in chains for step in chain.result()]
+    order = ["material_orders", "stage_costs", "projects", "risk_current", "risk_history", "areas"]
+    done.sort(key=lambda step: order.index(step[0]))
+    return _summary(spark, store, [(name, path) for name, path, _ in done])

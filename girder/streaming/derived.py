@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from girder.functions import MICRO
 from girder.operators import costs, health, readings, risk
 from girder.sources.schemas import SCHEMAS
 from girder.sources.tables import Tables, stream_table
@@ -161,7 +162,7 @@ _RISK_SUMS = T.StructType(
     [
         T.StructField("hazard_id", T.LongType()),
         T.StructField("area_id", T.LongType()),
-        T.StructField("total", T.DecimalType(34, 6)),
+        T.StructField("total", T.LongType()),
         T.StructField("n", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
@@ -176,7 +177,7 @@ def run_current_risk(source: DataFrame, buildings: DataFrame, run: StreamRun) ->
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(
-            "hazard_id", "area_id", F.col("total").cast(T.DecimalType(34, 6)), F.col("n").cast("long"), F.lit(batch_id).cast("long").alias("batch_id")
+            "hazard_id", "area_id", F.col("total").cast("long"), F.col("n").cast("long"), F.lit(batch_id).cast("long").alias("batch_id")
         )
         run.store.commit_batch(out, "sums", batch_id)
 
@@ -189,7 +190,7 @@ def current_risk_from_sums(run: StreamRun, surveys: DataFrame) -> DataFrame:
         F.max_by(F.struct("total", "n"), "batch_id").alias("s")
     ).select("hazard_id", "area_id", "s.total", "s.n")
     pairs = surveys.where(F.col("is_current") == F.lit(True)).select("hazard_id", "area_id").distinct()
-    mean = F.col("total").cast(T.DecimalType(38, 6)) / F.col("n").cast(T.DecimalType(20, 0))
+    mean = F.col("total").cast(T.DecimalType(38, 0)) / (F.col("n").cast(T.DecimalType(20, 0)) * F.lit(MICRO))
     return pairs.join(latest, ["hazard_id", "area_id"], "left").select(
         "hazard_id", "area_id", F.when(F.col("n") > 0, F.round(mean, 0).cast("long")).alias("risk_coefficient")
     )

@@ -223,3 +223,34 @@ def test_later_arrival_and_conflicting_ties(spark):
     tied = [base, {**base, "value": 5.0}]
     out = ingest.check_readings(table(spark, "sensor_readings", tied), rooms).collect()
     assert [r["violations"] for r in out] == [["duplicate_key"], ["duplicate_key"]]
+
+
+def test_apply_updates_changes_only_matched_rows(spark):
+    from girder.operators.updates import apply_updates
+
+    target = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (2, "b", 20)], "k long, name string, v long")
+    updates = spark.createDataFrame([(2, 99)], "k long, v long")
+    out = sorted(map(tuple, apply_updates(target, updates, ["k"]).collect()))
+    assert out == [(1, "a", 10), (2, "b", 99), (2, "b", 99)]
+
+
+def test_quarantine_strict_fails_on_a_rejected_row(spark):
+    import pytest
+    from girder.operators.updates import quarantine
+
+    checked = spark.createDataFrame([(1, []), (2, ["missing_value"])], "k long, violations array<string>")
+    accepted, rejected = quarantine(checked)
+    assert (accepted.count(), rejected.count()) == (1, 1)
+    strict_accepted, _ = quarantine(checked, strict=True)
+    with pytest.raises(Exception, match="missing_value"):
+        strict_accepted.collect()
+
+
+def test_restricted_changes_counts_references(spark):
+    from girder.operators.quality import restricted_changes
+
+    removed = spark.createDataFrame([(1,), (3,)], "building_id long")
+    rooms = spark.createDataFrame([(1, 10), (1, 11), (2, 12)], "building_id long, room_id long")
+    doors = spark.createDataFrame([(1,), (2,)], "to_building_id long")
+    out = restricted_changes(removed, {"rooms": (rooms, ["building_id"]), "doors": (doors, ["to_building_id"])}, ["building_id"])
+    assert sorted(map(tuple, out.collect())) == [(1, "doors", 1), (1, "rooms", 2)]

@@ -58,11 +58,22 @@ def purchase_cost(orders: DataFrame, materials: DataFrame) -> DataFrame:
     )
 
 
-def job_wage_seconds(shifts: DataFrame, workers: DataFrame) -> DataFrame:
-    """Per job key: sum of shift seconds x hourly wage, once per workers row of the shift's worker."""
-    seconds = shifts.groupBy(*JOB_KEY, "worker_id").agg(
-        F.sum((F.col("end_time") - F.col("start_time")).cast("long")).alias("seconds")
-    )
+def clock_number(seconds: F.Column) -> F.Column:
+    """A time of day as the number HHMMSS (08:30:00 is 83000)."""
+    return (F.floor(seconds / 3600) * 10000 + F.floor(seconds % 3600 / 60) * 100 + seconds % 60).cast("long")
+
+
+def job_wage_seconds(shifts: DataFrame, workers: DataFrame, literal: bool = False) -> DataFrame:
+    """Per job key: sum of shift seconds x hourly wage, once per workers row of the shift's worker.
+
+    ``literal`` subtracts the times as HHMMSS numbers and bills that difference
+    as hours (08:00-12:30 bills 43,000 hours), as the original arithmetic did.
+    """
+    if literal:
+        duration = (clock_number(F.col("end_time")) - clock_number(F.col("start_time"))) * SECONDS_PER_HOUR
+    else:
+        duration = (F.col("end_time") - F.col("start_time")).cast("long")
+    seconds = shifts.groupBy(*JOB_KEY, "worker_id").agg(F.sum(duration).alias("seconds"))
     wages = workers.groupBy("worker_id").agg(F.sum("hourly_wage").alias("wage"))
     paid = seconds.join(wages, "worker_id").where(F.col("seconds").isNotNull() & F.col("wage").isNotNull())
     return paid.groupBy(*JOB_KEY).agg(F.sum(F.col("seconds") * F.col("wage")).alias("wage_seconds"))
@@ -77,8 +88,9 @@ def _labour(wage_seconds: str) -> F.Column:
     return (F.col(wage_seconds) / F.lit(SECONDS_PER_HOUR)).cast("double")
 
 
-def stage_labour_cost(stages: DataFrame, shifts: DataFrame, workers: DataFrame) -> DataFrame:
-    per_job = job_wage_seconds(shifts, workers).join(job_keys(stages), JOB_KEY, "left_semi")
+def stage_labour_cost(stages: DataFrame, shifts: DataFrame, workers: DataFrame, literal: bool = False) -> DataFrame:
+    """Labour cost per stage key from the shifts on its listed jobs."""
+    per_job = job_wage_seconds(shifts, workers, literal).join(job_keys(stages), JOB_KEY, "left_semi")
     return per_job.groupBy(*STAGE_KEY).agg(F.sum("wage_seconds").alias("wage_seconds")).select(
         *STAGE_KEY, _labour("wage_seconds").alias("labour_cost")
     )
@@ -89,9 +101,11 @@ def stage_material_cost(stages: DataFrame, orders: DataFrame, materials: DataFra
     return per_job.groupBy(*STAGE_KEY).agg(F.sum("material_cost").alias("material_cost"))
 
 
-def job_cost_parts(shifts: DataFrame, workers: DataFrame, orders: DataFrame, materials: DataFrame) -> DataFrame:
+def job_cost_parts(
+    shifts: DataFrame, workers: DataFrame, orders: DataFrame, materials: DataFrame, literal: bool = False
+) -> DataFrame:
     """Per job key: wage-seconds of labour and material cost (either may be NULL)."""
-    return job_wage_seconds(shifts, workers).join(job_material_cost(orders, materials), JOB_KEY, "full")
+    return job_wage_seconds(shifts, workers, literal).join(job_material_cost(orders, materials), JOB_KEY, "full")
 
 
 def stage_cost_from_jobs(stages: DataFrame, parts: DataFrame) -> DataFrame:
@@ -121,10 +135,15 @@ def stage_cost_from_jobs(stages: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def stage_cost(
-    stages: DataFrame, shifts: DataFrame, workers: DataFrame, orders: DataFrame, materials: DataFrame
+    stages: DataFrame,
+    shifts: DataFrame,
+    workers: DataFrame,
+    orders: DataFrame,
+    materials: DataFrame,
+    literal: bool = False,
 ) -> DataFrame:
-    """Labour, material and total cost of every stage key."""
-    return stage_cost_from_jobs(stages, job_cost_parts(shifts, workers, orders, materials))
+    """Labour, material and total cost of every stage key (``literal``: see ``job_wage_seconds``)."""
+    return stage_cost_from_jobs(stages, job_cost_parts(shifts, workers, orders, materials, literal))
 
 
 def project_cost(projects: DataFrame, stage_costs: DataFrame) -> DataFrame:

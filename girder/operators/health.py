@@ -80,14 +80,15 @@ def _forecast_order() -> list:
     return [F.col("raw").asc_nulls_first(), F.col("earliest_date").asc_nulls_first()]
 
 
-def damage_forecast(readings: DataFrame, sensor_kind: str = "gyroscope") -> DataFrame:
+def damage_forecast(readings: DataFrame, sensor_kind: str = "gyroscope", literal: bool = False) -> DataFrame:
     """Damage forecast per building from one sensor kind's alarm statistics.
 
     margin = 100 - sum of alarm values (no wrap), floored at 0. Damage is
     expected between last_date + margin / max_value * mean_gap days and
-    last_date + margin / min_value * mean_gap days.
+    last_date + margin / min_value * mean_gap days. ``literal`` measures the
+    gaps as the original day arithmetic did (see ``readings.calendar_gap``).
     """
-    stats = _forecast_columns(alarm_statistics(readings, sensor_kind))
+    stats = _forecast_columns(alarm_statistics(readings, sensor_kind, literal))
     ranked = rank_by(stats, _forecast_order(), out="priority")
     return _forecast_output(ranked, ["building_id"])
 

@@ -129,7 +129,13 @@ MAX_OPENING_HEIGHT = 3
 WALL_ALLOWANCE = 10
 
 
-def check_openings(rooms: DataFrame) -> DataFrame:
+def usable_wall(length: F.Column, width: F.Column, literal: bool) -> F.Column:
+    """A room's longer side; ``literal`` gives 0 for a square room, as the original branches did."""
+    longer = F.greatest(length, width)
+    return F.when(length == width, F.lit(0)).otherwise(longer) if literal else longer
+
+
+def check_openings(rooms: DataFrame, literal: bool = False) -> DataFrame:
     """Size and topology rules for every door and window of the surveyed rooms.
 
     The owner room A is the row's own room; a door's target room B is looked
@@ -142,7 +148,7 @@ def check_openings(rooms: DataFrame) -> DataFrame:
         F.col("room_id").alias("__tr"),
         F.col("min_height").alias("__b_min"),
         F.col("max_height").alias("__b_max"),
-        F.greatest("length", "width").alias("__b_side"),
+        usable_wall(F.col("length"), F.col("width"), literal).alias("__b_side"),
     ).distinct()
     is_door = F.col("kind") == "door"
     joined = items.join(
@@ -153,7 +159,7 @@ def check_openings(rooms: DataFrame) -> DataFrame:
         & (items["to_room_id"] == target["__tr"]),
         "left",
     )
-    a_side = F.greatest("room_length", "room_width")
+    a_side = usable_wall(F.col("room_length"), F.col("room_width"), literal)
     found = F.col("__tr").isNotNull()
     door = is_door.eqNullSafe(True)
     window = (F.col("kind") == "window").eqNullSafe(True)

@@ -117,16 +117,31 @@ def alarm_sequence_of(alarms: DataFrame) -> DataFrame:
     )
 
 
-def alarm_statistics(readings: DataFrame, sensor_kind: str | None = None) -> DataFrame:
+def calendar_gap(earlier: str, later: str) -> F.Column:
+    """The original day count between two dates: 365-day years, 30-day months,
+    and the two days of month added rather than subtracted."""
+    return (
+        (F.year(later) - F.year(earlier)) * 365
+        + (F.month(later) - F.month(earlier)) * 30
+        + F.dayofmonth(later)
+        + F.dayofmonth(earlier)
+    )
+
+
+def alarm_statistics(readings: DataFrame, sensor_kind: str | None = None, literal: bool = False) -> DataFrame:
     """Per building and sensor kind: count, value range and sum, first/last date, mean gap.
 
     Gaps between consecutive alarms telescope: their sum is last - first date
     and there are n - 1 of them, so no ordering step is needed and the
-    aggregation combines partially on the map side.
+    aggregation combines partially on the map side. ``literal`` measures each
+    gap with ``calendar_gap`` instead, which does not telescope, so it averages
+    the gaps of ``alarm_gaps``.
     """
     alarms = measured_alarms(readings)
     if sensor_kind is not None:
         alarms = alarms.where(F.col("sensor_kind") == sensor_kind)
+    if literal:
+        return _literal_statistics(readings, sensor_kind)
     stats = alarms.groupBy("sensor_kind", "building_id").agg(
         F.count(F.lit(1)).alias("n_alarms"),
         F.min("event_date").alias("first_date"),
@@ -219,3 +234,20 @@ def sensor_wear_index(scores: DataFrame) -> DataFrame:
         (F.col("_post") % 10).cast("double").alias("post_impact_index"),
         (F.col("_base") % 10).cast("double").alias("baseline_index"),
     )
+
+
+def _literal_statistics(readings: DataFrame, sensor_kind: str | None) -> DataFrame:
+    gaps = alarm_gaps(readings)
+    if sensor_kind is not None:
+        gaps = gaps.where(F.col("sensor_kind") == sensor_kind)
+    gap = F.when(F.col("next_date").isNotNull(), calendar_gap("event_date", "next_date"))
+    stats = gaps.groupBy("sensor_kind", "building_id").agg(
+        F.avg(gap).alias("mean_gap"),
+        F.min("event_date").alias("first_date"),
+        F.max("event_date").alias("last_date"),
+        exact_sum("value").cast("double").alias("sum_value"),
+        F.count(F.lit(1)).alias("n_alarms"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    return stats.withColumn("variability", (F.col("max_value") - F.col("min_value")) / F.col("n_alarms"))

@@ -97,9 +97,13 @@ def area_total_risk(areas: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def area_risk_change(
-    areas_with_total: DataFrame, surveys: DataFrame, historical: DataFrame
+    areas_with_total: DataFrame, surveys: DataFrame, historical: DataFrame, literal: bool = False
 ) -> DataFrame:
-    """Area total risk minus the mean historical coefficient of the month before the current survey."""
+    """Area total risk minus the mean historical coefficient of the month before the current survey.
+
+    ``literal`` instead takes every history survey whose month number is lower
+    than the current survey's, in any year (so January matches nothing).
+    """
     latest = (
         surveys.where(F.col("is_current") == F.lit(True))
         .groupBy(*_PAIR)
@@ -108,7 +112,10 @@ def area_risk_change(
     history_rows = surveys.where(F.col("is_current") == F.lit(False)).select(*_PAIR, "survey_date")
     rated = history_rows.join(historical, [*_PAIR, "survey_date"]).join(latest, _PAIR)
     month_before = F.add_months(F.trunc("current_date", "month"), -1)
-    qualifying = rated.where(F.trunc("survey_date", "month") == month_before)
+    if literal:
+        qualifying = rated.where(F.month("survey_date") < F.month("current_date"))
+    else:
+        qualifying = rated.where(F.trunc("survey_date", "month") == month_before)
     baseline = qualifying.groupBy("area_id").agg(
         F.sum("risk_coefficient").alias("b_total"), F.count("risk_coefficient").alias("b_n")
     )
@@ -117,13 +124,17 @@ def area_risk_change(
     return joined.select("area_id", "location", change.alias("risk_change"))
 
 
-def hazard_rank_by_area(impacts: DataFrame, buildings: DataFrame, areas: DataFrame) -> DataFrame:
-    """Hazards ranked within each area by impact count, most frequent first."""
+def hazard_rank_by_area(impacts: DataFrame, buildings: DataFrame, areas: DataFrame, literal: bool = False) -> DataFrame:
+    """Hazards ranked within each area by impact count, most frequent first.
+
+    ``literal`` ranks the rarest hazard first instead, as the original ascending order did.
+    """
     located = impacts_with_area(impacts, buildings).join(areas.select("area_id", "location"), "area_id")
     counts = located.groupBy("area_id", "location", "hazard_id").agg(F.count(F.lit(1)).alias("n_events"))
     names = impacts.groupBy("hazard_id").agg(F.min("hazard_type").alias("hazard_type"))
     named = counts.join(names, "hazard_id", "left")
-    ranked = rank_by(named, [F.col("n_events").desc()], out="rank", within=["area_id"])
+    order = F.col("n_events").asc() if literal else F.col("n_events").desc()
+    ranked = rank_by(named, [order], out="rank", within=["area_id"])
     return ranked.select(
         "area_id", "location", "hazard_id", "hazard_type", "n_events", F.col("rank").cast("int").alias("rank")
     )

@@ -67,7 +67,7 @@ def job_wage_seconds(shifts: DataFrame, workers: DataFrame, literal: bool = Fals
     """Per job key: sum of shift seconds x hourly wage, once per workers row of the shift's worker.
 
     ``literal`` subtracts the times as HHMMSS numbers and bills that difference
-    as hours (08:00-12:30 bills 43,000 hours), as the original arithmetic did.
+    as hours (08:00-12:30 bills 43,000 hours): the legacy billing rule.
     """
     if literal:
         duration = (clock_number(F.col("end_time")) - clock_number(F.col("start_time"))) * SECONDS_PER_HOUR

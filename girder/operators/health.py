@@ -86,7 +86,7 @@ def damage_forecast(readings: DataFrame, sensor_kind: str = "gyroscope", literal
     margin = 100 - sum of alarm values (no wrap), floored at 0. Damage is
     expected between last_date + margin / max_value * mean_gap days and
     last_date + margin / min_value * mean_gap days. ``literal`` measures the
-    gaps as the original day arithmetic did (see ``readings.calendar_gap``).
+    gaps with the legacy day count (see ``readings.calendar_gap``).
     """
     stats = _forecast_columns(alarm_statistics(readings, sensor_kind, literal))
     ranked = rank_by(stats, _forecast_order(), out="priority")

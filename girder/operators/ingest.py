@@ -130,7 +130,7 @@ WALL_ALLOWANCE = 10
 
 
 def usable_wall(length: F.Column, width: F.Column, literal: bool) -> F.Column:
-    """A room's longer side; ``literal`` gives 0 for a square room, as the original branches did."""
+    """A room's longer side; ``literal`` applies the legacy rule that a square room has no usable wall (0)."""
     longer = F.greatest(length, width)
     return F.when(length == width, F.lit(0)).otherwise(longer) if literal else longer
 

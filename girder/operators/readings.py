@@ -118,7 +118,7 @@ def alarm_sequence_of(alarms: DataFrame) -> DataFrame:
 
 
 def calendar_gap(earlier: str, later: str) -> F.Column:
-    """The original day count between two dates: 365-day years, 30-day months,
+    """The legacy day count between two dates: 365-day years, 30-day months,
     and the two days of month added rather than subtracted."""
     return (
         (F.year(later) - F.year(earlier)) * 365

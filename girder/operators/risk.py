@@ -127,7 +127,7 @@ def area_risk_change(
 def hazard_rank_by_area(impacts: DataFrame, buildings: DataFrame, areas: DataFrame, literal: bool = False) -> DataFrame:
     """Hazards ranked within each area by impact count, most frequent first.
 
-    ``literal`` ranks the rarest hazard first instead, as the original ascending order did.
+    ``literal`` applies the legacy ascending order, which ranks the rarest hazard first.
     """
     located = impacts_with_area(impacts, buildings).join(areas.select("area_id", "location"), "area_id")
     counts = located.groupBy("area_id", "location", "hazard_id").agg(F.count(F.lit(1)).alias("n_events"))

@@ -1,4 +1,4 @@
--- Mean rounded half away from zero, computed exactly, score of impacts strictly after each history survey; 0 when none.
+-- Mean score of the impacts strictly after each history survey, rounded half away from zero exactly; 0 when none.
 WITH h AS (
   SELECT DISTINCT hazard_id, area_id, survey_date FROM risk_surveys WHERE NOT is_current
 ), s AS (

@@ -1,5 +1,5 @@
-"""The formulas as originally written, kept behind ``literal=True``, on the
-worked examples; the default results are checked in test_examples."""
+"""The legacy formulas kept behind ``literal=True``, on worked examples; the
+default results are checked in test_examples."""
 
 from pyspark.sql import functions as F
 

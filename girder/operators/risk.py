@@ -7,7 +7,7 @@ decimals and averaged once, so rounding half away from zero is reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,21 +68,32 @@ def current_risk(surveys: DataFrame, impacts: DataFrame, buildings: DataFrame) -
 def historical_risk(surveys: DataFrame, impacts: DataFrame, buildings: DataFrame) -> DataFrame:
     """Risk coefficient of each history survey from the impacts strictly after its date (0 if none).
 
-    Impacts are first reduced to one row per hazard, area and day, so the
-    range join pairs each survey with days, not with individual impacts.
+    Impacts are reduced to one row per hazard, area and day; surveys and days of
+    a (hazard, area) then meet in one window ordered by day, where each survey
+    sums the days strictly after it. A (hazard, area) holds at most one row per
+    calendar day plus its surveys, and no survey is paired with impact rows.
     """
     history = surveys.where(F.col("is_current") == F.lit(False)).select(*_PAIR, "survey_date").distinct()
-    daily = _pair_sums(impacts, buildings, [*_PAIR, "event_date"]).alias("d")
-    h = history.alias("h")
-    after = (
-        (F.col("h.hazard_id") == F.col("d.hazard_id"))
-        & (F.col("h.area_id") == F.col("d.area_id"))
-        & (F.col("d.event_date") > F.col("h.survey_date"))
+    daily = _pair_sums(impacts, buildings, [*_PAIR, "event_date"])
+    timeline = daily.select(
+        *_PAIR, F.col("event_date").alias("day"), "total", "n", F.lit(False).alias("is_survey")
+    ).unionByName(
+        history.select(
+            *_PAIR,
+            F.col("survey_date").alias("day"),
+            F.lit(None).cast("long").alias("total"),
+            F.lit(None).cast("long").alias("n"),
+            F.lit(True).alias("is_survey"),
+        )
     )
-    later = h.join(daily, after, "left").select("h.hazard_id", "h.area_id", "h.survey_date", "d.total", "d.n")
-    sums = later.groupBy(*_PAIR, "survey_date").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-    return sums.select(
-        *_PAIR, "survey_date", F.coalesce(_round_mean("total", "n"), F.lit(0).cast("long")).alias("risk_coefficient")
+    day_number = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
+    later = Window.partitionBy(*_PAIR).orderBy(day_number).rangeBetween(1, Window.unboundedFollowing)
+    summed = timeline.withColumn("later_total", F.sum("total").over(later)).withColumn("later_n", F.sum("n").over(later))
+    rated = summed.where(F.col("is_survey"))
+    return rated.select(
+        *_PAIR,
+        F.col("day").alias("survey_date"),
+        F.coalesce(_round_mean("later_total", "later_n"), F.lit(0).cast("long")).alias("risk_coefficient"),
     )
 
 

@@ -35,11 +35,14 @@ READING_COLUMNS = [
 ]
 
 
-def _key_schema(table: str):
+KEY_MONTH = "key_month"
+
+
+def _seen_key_schema(table: str):
     from pyspark.sql import types as T
 
     fields = {f.name: f for f in SCHEMAS[table].fields}
-    return T.StructType([fields[k] for k in PRIMARY_KEYS[table]])
+    return T.StructType([fields[k] for k in PRIMARY_KEYS[table]] + [T.StructField(KEY_MONTH, T.StringType())])
 
 
 def keyed_ingest_batch(
@@ -48,23 +51,36 @@ def keyed_ingest_batch(
     check: Callable[[DataFrame, DataFrame], DataFrame],
     stored_columns: list[str],
     partition_by: list[str] | None = None,
+    date_column: str = "event_date",
 ) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function applying ``check(batch, earlier_keys)`` to each micro-batch."""
+    """A foreachBatch function applying ``check(batch, earlier_keys)`` to each micro-batch.
+
+    Keys seen by earlier micro-batches are stored partitioned by the month of
+    their ``date_column``; a micro-batch reads only the months its own rows
+    fall in, so its key check grows with how late rows arrive, not with the
+    whole history. The months are collected to the driver: at most one value
+    per calendar month.
+    """
     key = list(PRIMARY_KEYS[table])
-    key_schema = _key_schema(table)
+    key_schema = _seen_key_schema(table)
+    month = F.date_format(F.col(date_column), "yyyy-MM")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = run.store
         if all(store.committed_attempt(n, batch_id) for n in ("accepted", "quarantine", "seen_keys")):
             return
+        months = [r[0] for r in batch.select(month.alias("m")).distinct().collect()]
+        known = [m for m in months if m is not None]
         earlier = store.read_batches("seen_keys", key_schema, below=batch_id)
+        earlier = earlier.where(F.col(KEY_MONTH).isin(known)).drop(KEY_MONTH)
         checked = check(batch, earlier).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store.commit_batch(checked.where(F.col("accepted")).select(*stored_columns).distinct(), "accepted", batch_id, partition_by)
             store.commit_batch(
                 checked.where(~F.col("accepted")).select(*stored_columns, "violations"), "quarantine", batch_id
             )
-            store.commit_batch(checked.select(*key).distinct(), "seen_keys", batch_id)
+            seen = checked.select(*key, month.alias(KEY_MONTH)).distinct()
+            store.commit_batch(seen, "seen_keys", batch_id, [KEY_MONTH])
         finally:
             checked.unpersist()
 

@@ -6,7 +6,7 @@ rule it breaks. A rule whose condition evaluates to NULL does not reject.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from girder.functions import whole_row
@@ -49,22 +49,29 @@ def with_later_arrival(df: DataFrame, key: list[str], arrived: str, flag: str) -
 
     Rows are judged in ``arrived`` order (unknown times last). The earliest row
     of a key is kept; if several rows tie on the earliest time they are kept as
-    one when identical and all rejected otherwise. Keys are fine-grained (one
-    per sensor-room-day, impact or stage), so the window groups are small.
+    one when identical and all rejected otherwise.
+
+    Everything is decided by partial aggregations per key joined back to the
+    rows, never by gathering a key's rows in one task, so a key (or a group of
+    exact copies) holding a large share of all rows stays spread out. A row id
+    assigned at the scan picks the single copy kept among identical ties; it is
+    the same on recomputation because it depends only on the input splits.
     """
-    by_key = Window.partitionBy(*key)
-    ordered = by_key.orderBy(F.col(arrived).asc_nulls_last())
-    row = whole_row(df)
-    first_time = F.min(arrived).over(by_key)
-    tied = F.when(F.col(arrived).eqNullSafe(F.col("__t0")), row)
-    out = (
-        df.withColumn("__t0", first_time)
-        .withColumn("__lo", F.min(tied).over(by_key))
-        .withColumn("__hi", F.max(tied).over(by_key))
-        .withColumn("__rn", F.row_number().over(ordered))
+    row_id = "__row_id"
+    rows = df.withColumn(row_id, F.monotonically_increasing_id())
+    first = rows.groupBy(*key).agg(
+        F.min(F.struct(F.col(arrived).isNull().alias("unknown"), F.col(arrived).alias("at"), F.col(row_id).alias("id"))).alias("__first")
     )
-    conflict = F.col("__lo").isNotNull() & ~F.col("__lo").eqNullSafe(F.col("__hi"))
-    return out.withColumn(flag, (F.col("__rn") > 1) | conflict).drop("__t0", "__lo", "__hi", "__rn")
+    cond = [rows[k].eqNullSafe(first[k]) for k in key]
+    joined = rows.join(first, cond, "left").select(rows["*"], first["__first"])
+    tied = joined.where(F.col(arrived).eqNullSafe(F.col("__first.at")))
+    whole = whole_row(df)
+    spread = tied.groupBy(*key).agg((~F.min(whole).eqNullSafe(F.max(whole))).alias("__conflict"))
+    cond = [joined[k].eqNullSafe(spread[k]) for k in key]
+    judged = joined.join(spread, cond, "left").select(joined["*"], spread["__conflict"])
+    later = F.col(row_id) != F.col("__first.id")
+    out = judged.withColumn(flag, later | F.coalesce(F.col("__conflict"), F.lit(False)))
+    return out.drop(row_id, "__first", "__conflict")
 
 
 def any_null(columns: list[str]) -> Column:

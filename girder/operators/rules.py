@@ -53,25 +53,30 @@ def with_later_arrival(df: DataFrame, key: list[str], arrived: str, flag: str) -
 
     Everything is decided by partial aggregations per key joined back to the
     rows, never by gathering a key's rows in one task, so a key (or a group of
-    exact copies) holding a large share of all rows stays spread out. A row id
-    assigned at the scan picks the single copy kept among identical ties; it is
-    the same on recomputation because it depends only on the input splits.
+    exact copies) holding a large share of all rows stays spread out. Keys
+    held by one row are settled by the first aggregation; only the rows of
+    repeated keys go through the tie rules. A row id assigned at the scan
+    picks the single copy kept among identical ties; it is the same on
+    recomputation because it depends only on the input splits.
     """
     row_id = "__row_id"
     rows = df.withColumn(row_id, F.monotonically_increasing_id())
-    first = rows.groupBy(*key).agg(
-        F.min(F.struct(F.col(arrived).isNull().alias("unknown"), F.col(arrived).alias("at"), F.col(row_id).alias("id"))).alias("__first")
-    )
-    cond = [rows[k].eqNullSafe(first[k]) for k in key]
-    joined = rows.join(first, cond, "left").select(rows["*"], first["__first"])
-    tied = joined.where(F.col(arrived).eqNullSafe(F.col("__first.at")))
+    first = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"), F.min(arrived).alias("__t0"))
+    repeated = first.where(F.col("__n") > 1).select(*[F.col(k).alias(f"__k_{k}") for k in key], "__t0")
+    cond = [rows[k].eqNullSafe(repeated[f"__k_{k}"]) for k in key]
+    single = rows.join(repeated, cond, "left_anti").withColumn(flag, F.lit(False))
+    multi = rows.join(repeated, cond, "inner").drop(*[f"__k_{k}" for k in key])
     whole = whole_row(df)
-    spread = tied.groupBy(*key).agg((~F.min(whole).eqNullSafe(F.max(whole))).alias("__conflict"))
-    cond = [joined[k].eqNullSafe(spread[k]) for k in key]
-    judged = joined.join(spread, cond, "left").select(joined["*"], spread["__conflict"])
-    later = F.col(row_id) != F.col("__first.id")
-    out = judged.withColumn(flag, later | F.coalesce(F.col("__conflict"), F.lit(False)))
-    return out.drop(row_id, "__first", "__conflict")
+    tied = multi.where(F.col(arrived).eqNullSafe(F.col("__t0")))
+    verdict = tied.groupBy(*key).agg(
+        F.min(row_id).alias("__kept"), (~F.min(whole).eqNullSafe(F.max(whole))).alias("__conflict")
+    ).select(*[F.col(k).alias(f"__s_{k}") for k in key], "__kept", "__conflict")
+    cond = [multi[k].eqNullSafe(verdict[f"__s_{k}"]) for k in key]
+    judged = multi.join(verdict, cond, "left")
+    later = F.col(row_id) != F.col("__kept")
+    multi_flagged = judged.withColumn(flag, later | F.coalesce(F.col("__conflict"), F.lit(False)))
+    out = single.unionByName(multi_flagged.select(*single.columns))
+    return out.drop(row_id)
 
 
 def any_null(columns: list[str]) -> Column:

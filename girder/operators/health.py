@@ -25,6 +25,11 @@ def health_margins(readings: DataFrame) -> DataFrame:
 def margins_from_alarms(alarms: DataFrame) -> DataFrame:
     """``health_margins`` over rows that are already measured alarms."""
     sums = alarm_sequence_of(alarms).groupBy("building_id").agg(exact_sum("value").alias("s"))
+    return margins_from_sums(sums)
+
+
+def margins_from_sums(sums: DataFrame) -> DataFrame:
+    """Unrounded margin from each building's exact alarm sum ``s``: 100 - (s mod 100), floored at 0."""
     raw = F.lit(100) - (F.col("s") % 100)
     return sums.select("building_id", F.when(F.col("s").isNotNull(), F.greatest(raw, F.lit(0))).alias("raw"))
 

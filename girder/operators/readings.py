@@ -55,25 +55,42 @@ def reading_union(readings: DataFrame) -> DataFrame:
     return readings.select(*SHARED_COLUMNS).distinct()
 
 
-def _alarm_copies(alarms: DataFrame) -> DataFrame:
+def alarm_copies(alarms: DataFrame) -> DataFrame:
     """One row per distinct alarm in order terms, with how many copies it has."""
     return alarms.groupBy(*_ALARM_KEY).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
-def _linked_copies(alarms: DataFrame) -> DataFrame:
-    """Distinct alarms with ``is_last`` (last of its building-day) and ``next_day``."""
-    copies = _alarm_copies(alarms)
-    days = copies.groupBy(*_DAY).agg(F.max(F.struct("serial", "floor_id", "room_id", "value")).alias("last_alarm"))
-    days = days.withColumn(
+def alarm_days(copies: DataFrame) -> DataFrame:
+    """One row per sensor kind, building and alarm day with the day's last alarm in order."""
+    return copies.groupBy(*_DAY).agg(F.max(F.struct("serial", "floor_id", "room_id", "value")).alias("last_alarm"))
+
+
+def with_next_day(days: DataFrame) -> DataFrame:
+    """Add ``next_day``: the following alarm day of the same kind and building.
+
+    The window holds one row per calendar day of a building and kind, however
+    many alarms the building has.
+    """
+    return days.withColumn(
         "next_day",
         F.lead("event_date").over(Window.partitionBy("sensor_kind", "building_id").orderBy("event_date")),
     )
+
+
+def link_copies(copies: DataFrame, days: DataFrame) -> DataFrame:
+    """Distinct alarms with ``is_last`` (last of its day) and ``next_day`` from ``days``."""
     linked = copies.join(days, _DAY)
     return linked.withColumn(
         "is_last", F.struct("serial", "floor_id", "room_id", "value").eqNullSafe(F.col("last_alarm"))
     ).drop("last_alarm")
 
 
+def _linked_copies(alarms: DataFrame) -> DataFrame:
+    """Distinct alarms with ``is_last`` (last of its building-day) and ``next_day``."""
+    copies = alarm_copies(alarms)
+    return link_copies(copies, with_next_day(alarm_days(copies)))
+
+
 def alarm_gaps(readings: DataFrame) -> DataFrame:
     """Every measured alarm row with the date of the next alarm of its kind in its building.
 
@@ -105,7 +122,11 @@ def alarm_sequence(readings: DataFrame) -> DataFrame:
 
 def alarm_sequence_of(alarms: DataFrame) -> DataFrame:
     """``alarm_sequence`` over rows that are already measured alarms."""
-    linked = _linked_copies(alarms)
+    return sequence_tuples(_linked_copies(alarms))
+
+
+def sequence_tuples(linked: DataFrame) -> DataFrame:
+    """Distinct (serial, building_id, event_date, value, next_date) of linked alarm copies."""
     next_dates = (
         F.when(F.col("is_last") & (F.col("n_copies") > 1), F.array("event_date", "next_day"))
         .when(F.col("is_last"), F.array("next_day"))

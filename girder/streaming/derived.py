@@ -3,11 +3,11 @@ building health ratings and current risk coefficients."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from girder.functions import MICRO
+from girder.functions import MICRO, from_micro, micro
 from girder.operators import costs, health, readings, risk
 from girder.sources.schemas import SCHEMAS
 from girder.sources.tables import Tables, stream_table
@@ -103,10 +103,13 @@ def project_rollup_stream(spark: SparkSession, root: str, max_files_per_trigger:
 
 # ---------------------------------------------------------------- building health
 
-_MARGIN = T.StructType(
+_DAY_KEY = ["sensor_kind", "building_id", "event_date"]
+_ALARM_MONTH = "alarm_month"
+_DAY_SUM = T.StructType(
     [
         T.StructField("building_id", T.LongType()),
-        T.StructField("raw", T.DecimalType(38, 6)),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("day_sum", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -115,38 +118,70 @@ _MARGIN = T.StructType(
 def _alarm_schema() -> T.StructType:
     fields = {f.name: f for f in SCHEMAS["sensor_readings"].fields}
     names = ["serial", "sensor_kind", "building_id", "floor_id", "room_id", "event_date", "repair_type", "value", "received_at"]
-    return T.StructType([fields[c] for c in names])
+    return T.StructType([fields[c] for c in names] + [T.StructField(_ALARM_MONTH, T.StringType())])
 
 
-def run_building_health(source: DataFrame, run: StreamRun) -> None:
-    """Store each micro-batch's measured alarms and re-rate the buildings they touch.
+def _day_schema() -> T.StructType:
+    fields = {f.name: f for f in SCHEMAS["sensor_readings"].fields}
+    return T.StructType([fields[c] for c in _DAY_KEY])
+
 
-    A new alarm can change the next-alarm link of earlier alarms in its
-    building, so touched buildings are re-rated from all their stored alarms;
-    other buildings keep their last published margin.
+def run_building_health(source: DataFrame, run: StreamRun) -> None:
+    """Keep per-building alarm sums current one affected day at a time.
+
+    A building's sum splits into per-day sums, because every alarm tuple
+    carries its date. New alarms on a day change that day and, within their
+    sensor kind, the previous alarm day (whose last alarm now points to them).
+    Each micro-batch recomputes just those days from the stored alarms of those
+    days and commits the new day sums; the day list it needs holds at most one
+    row per calendar day of a building and kind. Ratings add up each day's
+    latest sum.
     """
+    month = F.date_format("event_date", "yyyy-MM")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = run.store
-        if store.committed_attempt("margins", batch_id):
+        if store.committed_attempt("day_sums", batch_id):
             return
-        alarms = readings.measured_alarms(batch)
-        store.commit_batch(alarms, "alarms", batch_id)
-        touched = alarms.select("building_id").distinct()
-        history = store.read_batches("alarms", _alarm_schema(), below=batch_id + 1).join(touched, "building_id", "left_semi")
-        margins = health.margins_from_alarms(history).select(
-            "building_id", F.col("raw").cast(T.DecimalType(38, 6)), F.lit(batch_id).cast("long").alias("batch_id")
+        alarms = readings.measured_alarms(batch).withColumn(_ALARM_MONTH, month)
+        store.commit_batch(alarms, "alarms", batch_id, [_ALARM_MONTH])
+        new_days = alarms.select(*_DAY_KEY).distinct()
+        store.commit_batch(new_days, "alarm_days", batch_id)
+
+        touched = new_days.select("building_id").distinct()
+        all_days = (
+            store.read_batches("alarm_days", _day_schema(), below=batch_id + 1)
+            .join(touched, "building_id", "left_semi")
+            .distinct()
+        )
+        previous = F.lag("event_date").over(Window.partitionBy("sensor_kind", "building_id").orderBy("event_date"))
+        ordered = all_days.withColumn("prev_day", previous)
+        changed = ordered.join(new_days, _DAY_KEY, "left_semi")
+        affected = (
+            changed.select("building_id", "event_date")
+            .unionByName(changed.where(F.col("prev_day").isNotNull()).select("building_id", F.col("prev_day").alias("event_date")))
+            .distinct()
         )
-        store.commit_batch(margins, "margins", batch_id)
+        months = [r[0] for r in affected.select(month.alias("m")).distinct().collect()]
+        stored = store.read_batches("alarms", _alarm_schema(), below=batch_id + 1).where(F.col(_ALARM_MONTH).isin(months))
+        day_alarms = stored.drop(_ALARM_MONTH).join(affected, ["building_id", "event_date"], "left_semi")
+
+        copies = readings.alarm_copies(day_alarms)
+        next_days = readings.with_next_day(all_days).select(*_DAY_KEY, "next_day")
+        days = readings.alarm_days(copies).join(next_days, _DAY_KEY, "left")
+        tuples = readings.sequence_tuples(readings.link_copies(copies, days))
+        sums = tuples.groupBy("building_id", "event_date").agg(F.sum(micro("value")).alias("day_sum"))
+        store.commit_batch(sums.withColumn("batch_id", F.lit(batch_id).cast("long")), "day_sums", batch_id)
 
     run_available(source.writeStream.foreachBatch(handle), run, "building_health")
 
 
 def published_health(run: StreamRun) -> DataFrame:
-    """Ratings from each building's latest published margin."""
-    margins = run.store.read_batches("margins", _MARGIN)
-    latest = margins.groupBy("building_id").agg(F.max_by("raw", "batch_id").alias("raw"))
-    return health.rate_buildings(latest)
+    """Ratings from the latest sum of every alarm day, added up per building."""
+    day_sums = run.store.read_batches("day_sums", _DAY_SUM)
+    latest = day_sums.groupBy("building_id", "event_date").agg(F.max_by("day_sum", "batch_id").alias("day_sum"))
+    sums = latest.groupBy("building_id").agg(from_micro(F.sum("day_sum")).alias("s"))
+    return health.rate_buildings(health.margins_from_sums(sums))
 
 
 def building_health_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

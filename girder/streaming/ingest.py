@@ -14,10 +14,11 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from girder.operators import ingest
 from girder.sources.schemas import PRIMARY_KEYS, SCHEMAS
-from girder.sources.tables import stream_table
+from girder.sources.tables import Tables, stream_table
 from girder.streaming.runner import StreamRun, run_available
 
 READING_COLUMNS = [
@@ -38,9 +39,7 @@ READING_COLUMNS = [
 KEY_MONTH = "key_month"
 
 
-def _seen_key_schema(table: str):
-    from pyspark.sql import types as T
-
+def _seen_key_schema(table: str) -> T.StructType:
     fields = {f.name: f for f in SCHEMAS[table].fields}
     return T.StructType([fields[k] for k in PRIMARY_KEYS[table]] + [T.StructField(KEY_MONTH, T.StringType())])
 
@@ -95,17 +94,13 @@ def run_reading_ingest(spark: SparkSession, source: DataFrame, rooms: DataFrame,
 
 
 def stored_readings(run: StreamRun) -> DataFrame:
-    schema = SCHEMAS["sensor_readings"]
-    from pyspark.sql import types as T
-
-    fields = {f.name: f for f in schema.fields}
+    """The reading store's accepted rows."""
+    fields = {f.name: f for f in SCHEMAS["sensor_readings"].fields}
     return run.store.read_batches("accepted", T.StructType([fields[c] for c in READING_COLUMNS])).select(*READING_COLUMNS)
 
 
 def reading_stream_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the sensor feeds into the reading store; returns the store's content."""
-    from girder.sources.tables import Tables
-
     run = StreamRun.fresh(spark, "reading_ingest")
     run_reading_ingest(spark, stream_table(spark, root, "sensor_readings", max_files_per_trigger), Tables(spark, root).rooms, run)
     return stored_readings(run)
@@ -120,13 +115,12 @@ def run_impact_ingest(spark: SparkSession, source: DataFrame, buildings: DataFra
 
 
 def stored_impacts(run: StreamRun) -> DataFrame:
+    """The impact store's accepted rows."""
     return run.store.read_batches("accepted", SCHEMAS["hazard_impacts"]).select(*IMPACT_COLUMNS)
 
 
 def impact_stream_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream reported impacts into the impact store; returns the store's content."""
-    from girder.sources.tables import Tables
-
     run = StreamRun.fresh(spark, "impact_ingest")
     run_impact_ingest(spark, stream_table(spark, root, "hazard_impacts", max_files_per_trigger), Tables(spark, root).buildings, run)
     return stored_impacts(run)

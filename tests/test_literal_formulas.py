@@ -1,7 +1,6 @@
 """The legacy formulas kept behind ``literal=True``, on worked examples; the
 default results are checked in test_examples."""
 
-from pyspark.sql import functions as F
 
 from girder.operators import costs, health, ingest, risk
 from tests.rows import d, reading, table

@@ -3,6 +3,7 @@ building health ratings and current risk coefficients."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,7 +144,13 @@ def run_building_health(source: DataFrame, run: StreamRun) -> None:
         store = run.store
         if store.committed_attempt("day_sums", batch_id):
             return
-        alarms = readings.measured_alarms(batch).withColumn(_ALARM_MONTH, month)
+        alarms = readings.measured_alarms(batch).withColumn(_ALARM_MONTH, month).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _rate_days(store, alarms, batch_id)
+        finally:
+            alarms.unpersist()
+
+    def _rate_days(store, alarms: DataFrame, batch_id: int) -> None:
         store.commit_batch(alarms, "alarms", batch_id, [_ALARM_MONTH])
         new_days = alarms.select(*_DAY_KEY).distinct()
         store.commit_batch(new_days, "alarm_days", batch_id)

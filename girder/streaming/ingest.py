@@ -68,6 +68,9 @@ def keyed_ingest_batch(
         store = run.store
         if all(store.committed_attempt(n, batch_id) for n in ("accepted", "quarantine", "seen_keys")):
             return
+        # A micro-batch is bounded, so it is read once and kept for the several
+        # passes the rules make over it.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         months = [r[0] for r in batch.select(month.alias("m")).distinct().collect()]
         known = [m for m in months if m is not None]
         earlier = store.read_batches("seen_keys", key_schema, below=batch_id)
@@ -82,6 +85,7 @@ def keyed_ingest_batch(
             store.commit_batch(seen, "seen_keys", batch_id, [KEY_MONTH])
         finally:
             checked.unpersist()
+            batch.unpersist()
 
     return handle
 

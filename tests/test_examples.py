@@ -254,3 +254,15 @@ def test_restricted_changes_counts_references(spark):
     doors = spark.createDataFrame([(1,), (2,)], "to_building_id long")
     out = restricted_changes(removed, {"rooms": (rooms, ["building_id"]), "doors": (doors, ["to_building_id"])}, ["building_id"])
     assert sorted(map(tuple, out.collect())) == [(1, "doors", 1), (1, "rooms", 2)]
+
+
+def test_large_copy_group_keeps_exactly_one_row(spark):
+    rooms = table(spark, "rooms", [{"building_id": 1, "floor_id": 0, "room_id": 1}])
+    # one reading re-sent many times, spread over several partitions, plus a later correction
+    base = reading("s1", 1, "2024-01-01", 3.0, received="2024-01-02T00:00:00")
+    copies = table(spark, "sensor_readings", [base] * 4000).repartition(9)
+    late = table(spark, "sensor_readings", [{**base, "value": 4.0, "received_at": base["received_at"].replace(day=5)}])
+    other = table(spark, "sensor_readings", [reading("s2", 1, "2024-01-01", 1.0)])
+    checked = ingest.check_readings(copies.unionByName(late).unionByName(other), rooms)
+    counts = {(r["serial"], r["accepted"]): r["count"] for r in checked.groupBy("serial", "accepted").count().collect()}
+    assert counts == {("s1", True): 1, ("s1", False): 4000, ("s2", True): 1}

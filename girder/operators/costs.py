@@ -218,3 +218,22 @@ def top_material_by_job_type(orders: DataFrame, stages: DataFrame) -> DataFrame:
     )
     top = typed.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") == 1)
     return top.where(F.col("quantity") > 0).select("job_type", "material_name", "supplier_name")
+
+
+def schedule_slippage(stages: DataFrame) -> DataFrame:
+    """Per project with stages: how many stages ended after their estimated end, and by how much.
+
+    Stage rows repeating a stage key are copies, so each stage key counts once
+    (its latest estimated end and end date). Open stages (no end date) are not late yet.
+    """
+    per_stage = stages.groupBy(*STAGE_KEY).agg(
+        F.max("estimated_end").alias("estimated_end"), F.max("ended_on").alias("ended_on")
+    )
+    delay = F.datediff("ended_on", "estimated_end")
+    late = F.col("ended_on").isNotNull() & F.col("estimated_end").isNotNull() & (delay > 0)
+    return per_stage.groupBy(*PROJECT_KEY).agg(
+        F.count(F.lit(1)).alias("n_stages"),
+        F.count_if(late).alias("n_late"),
+        F.coalesce(F.sum(F.when(late, delay)), F.lit(0)).cast("long").alias("total_delay_days"),
+        F.max(F.when(late, delay)).alias("max_delay_days"),
+    )

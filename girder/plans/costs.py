@@ -73,3 +73,8 @@ def top_material_by_job_type(spark: SparkSession, root: str) -> DataFrame:
     """Material and supplier bought in the largest quantity per job type."""
     t = Tables(spark, root)
     return costs.top_material_by_job_type(t.material_orders, t.stages)
+
+
+def schedule_slippage(spark: SparkSession, root: str) -> DataFrame:
+    """Stages finished after their estimated end, per project."""
+    return costs.schedule_slippage(Tables(spark, root).stages)

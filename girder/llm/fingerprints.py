@@ -19,7 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+#: From 25 samples on, the steps have over 100 columns, and Spark compiles it as functions small enough for the JVM's own compiler.
+SAMPLES = 25
 SEPARATORS = r"[\x20\x09-\x0D]+"
 #: A 64-bit hash gives three uniform numbers of 21 bits.
 PART = 21

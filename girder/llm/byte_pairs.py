@@ -12,8 +12,9 @@ nearly in proportion, so that very long pieces are no problem.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,91 +28,100 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD_BITS = 256
 #: Encoded pieces that a worker remembers before it starts afresh.
 REMEMBERED = 1 << 19
+LONGEST_REMEMBERED = 64
 
 
-class RankQueue:
-    """Positions by rank; ``pop`` gives the lowest rank's leftmost position."""
-
-    def __init__(self) -> None:
-        self.used_words = 0
-        self.words: dict[int, int] = {}
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [position]
-            word = rank // WORD_BITS
-            self.words[word] = self.words.get(word, 0) | 1 << rank % WORD_BITS
-            self.used_words |= 1 << word
-        else:
-            heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int] | None:
-        if not self.used_words:
-            return None
-        word = (self.used_words & -self.used_words).bit_length() - 1
-        bits = self.words[word]
-        rank = word * WORD_BITS + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.words[word] = bits & bits - 1
-            if not self.words[word]:
-                self.used_words &= self.used_words - 1
-        return rank, position
-
-
-def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    if piece in ranks:
-        return [ranks[piece]]
-    n = len(piece)
+def encode_pieces(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
+    """The ids of each non-empty piece. All pieces share one list and one queue; no pair crosses their borders."""
+    text, rank_of = b"".join(pieces), ranks.get
+    n = len(text)
+    first = bytearray(n + 1)
+    starts = [0, *accumulate(map(len, pieces))]
+    for start in starts:
+        first[start] = 1
     after, before = list(range(1, n + 2)), list(range(-1, n))
-    pair_rank: list[int | None] = [ranks.get(piece[i : i + 2]) for i in range(n - 1)] + [None]
-    queue = RankQueue()
+    pair_rank = [None if first[i + 1] else rank_of(text[i : i + 2]) for i in range(n)]
+    buckets: dict[int, list[int]] = {}
+    # Bit r % WORD_BITS of words[r // WORD_BITS] is set while rank r has a bucket; used has a bit per word.
+    used, words = 0, {}
     for i, rank in enumerate(pair_rank):
         if rank is not None:
-            queue.push(rank, i)
-    while (lowest := queue.pop()) is not None:
-        rank, i = lowest
-        if pair_rank[i] != rank:
-            continue
-        gone = after[i]
-        after[i] = after[gone]
-        before[after[i]] = i
-        pair_rank[gone] = None
-        for left in (before[i], i):
-            if left >= 0:
-                right = after[left]
-                pair_rank[left] = renewed = ranks.get(piece[left : after[right]]) if right < n else None
-                if renewed is not None:
-                    queue.push(renewed, left)
-    ids, i = [], 0
-    while i < n:
-        ids.append(ranks[piece[i : after[i]]])
-        i = after[i]
-    return ids
+            buckets.setdefault(rank, []).append(i)
+    fresh = list(buckets)
+    while True:
+        for rank in fresh:
+            word = rank // WORD_BITS
+            words[word] = words.get(word, 0) | 1 << rank % WORD_BITS
+            used |= 1 << word
+        if not used:
+            break
+        word = (used & -used).bit_length() - 1
+        bits = words[word]
+        lowest = word * WORD_BITS + (bits & -bits).bit_length() - 1
+        words[word] = bits = bits & bits - 1
+        if not bits:
+            used &= used - 1
+        bucket = buckets.pop(lowest)
+        bucket.sort()
+        fresh = []
+        for at, i in enumerate(bucket):
+            if pair_rank[i] != lowest:
+                continue
+            gone = after[i]
+            after[i] = right = after[gone]
+            if right < n:
+                before[right] = i
+            pair_rank[gone] = pair_rank[i] = None
+            pairs = [] if first[right] else [(i, text[i : after[right]])]
+            if not first[i]:
+                pairs.append((before[i], text[before[i] : right]))
+            for left, joined in pairs:
+                pair_rank[left] = rank = rank_of(joined)
+                if rank is not None:
+                    if rank in buckets:
+                        buckets[rank].append(left)
+                    else:
+                        buckets[rank] = [left]
+                        fresh.append(rank)
+            if fresh and min(fresh) < lowest:
+                # A new pair goes before the rest of this bucket.
+                buckets[lowest] = bucket[at + 1 :]
+                fresh.append(lowest)
+                break
+    found = []
+    for i, end in zip(starts, starts[1:]):
+        ids = []
+        while i < end:
+            ids.append(ranks[text[i : after[i]]])
+            i = after[i]
+        found.append(ids)
+    return found
 
 
 class Encoder(dict):
-    """Packed ids by piece of text, encoded when first asked for."""
+    """Packed ids by piece of text."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def __missing__(self, piece: str) -> bytes:
+    def ids(self, text: str) -> np.ndarray:
         if len(self) >= REMEMBERED:
             self.clear()
-        packed = np.array(encode_piece(piece.encode(), self.ranks), np.int32).tobytes()
-        if len(piece) <= 64:
-            self[piece] = packed
-        return packed
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
+        pieces = self.split(text)
+        new = [p for p in set(pieces) if p not in self]
+        encoded = [p.encode() for p in new]
+        known = {p: [self.ranks[e]] for p, e in zip(new, encoded) if e in self.ranks}
+        merged = [(p, e) for p, e in zip(new, encoded) if p not in known]
+        known.update(zip((p for p, _ in merged), encode_pieces([e for _, e in merged], self.ranks)))
+        for piece, ids in known.items():
+            self[piece] = array("i", ids).tobytes()
+        packed = b"".join(map(self.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > LONGEST_REMEMBERED:
+                del self[piece]
+        return np.frombuffer(packed, np.int32)
 
 
 @lru_cache(maxsize=2)

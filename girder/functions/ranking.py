@@ -1,42 +1,51 @@
 """Ranking over a global order without funnelling every row into one task.
 
 ``Window.orderBy`` without ``partitionBy`` moves all rows to a single
-partition. Here the rows are range-partitioned on the order instead: equal
-keys always land in the same range, so each range ranks its rows locally and
-adds the number of rows (or distinct keys) in the ranges before it. Only the
-per-range counts, one row per range and group, are combined globally.
+partition. Here equal rows are counted first, so that a tie of any size is one
+row. These counts are sorted into ranges and stored together with the number
+of their range; each range then adds up its own counts and starts from the
+total of the ranges before it. Storing them fixes the ranges: computed twice,
+they could be cut at different values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from girder.sources.intermediate import stored
+
 
 def rank_by(
     df: DataFrame,
-    order: list[Column],
+    order: list[str],
     out: str = "rank",
     dense: bool = False,
     within: list[str] | None = None,
 ) -> DataFrame:
     """Add ``out`` = SQL rank() (or dense_rank()) over ``order``, optionally per ``within`` group.
 
-    ``order`` holds sort expressions such as ``F.col("margin").asc_nulls_first()``.
+    ``order`` names columns, smallest value first and NULL before all; a
+    leading minus puts the largest value first and NULL last.
     """
-    within = list(within or [])
-    part = "__range"
-    ranged = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in within], *order).withColumn(
-        part, F.spark_partition_id()
-    )
-    local_window = Window.partitionBy(part, *within).orderBy(*order)
-    local = F.dense_rank() if dense else F.rank()
-    ranked = ranked_local = ranged.withColumn("__local", local.over(local_window))
-    if dense:
-        per_range = ranked_local.groupBy(part, *within).agg(F.max("__local").alias("__n"))
-    else:
-        per_range = ranked_local.groupBy(part, *within).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*within).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
-    ranked = ranked.join(offsets, [part, *within], "left")
-    return ranked.withColumn(out, (F.col("__local") + F.col("__offset")).cast("long")).drop(part, "__local", "__offset")
+    groups, names = list(within or []), [c.removeprefix("-") for c in order]
+    keys = [*groups, *names]
+    sort = [F.col(c[1:]).desc() if c.startswith("-") else F.col(c).asc() for c in order]
+    step = F.lit(1) if dense else F.count(F.lit(1))
+    counts = df.groupBy(*keys).agg((F.max(step) if dense else step).cast("long").alias("__n"))
+    ranged = stored(counts.repartitionByRange(*groups, *sort).withColumn("__range", F.spark_partition_id()))
+
+    totals = ranged.groupBy(*groups, "__range").agg(F.sum("__n").alias("__total"))
+    earlier = Window.partitionBy(*groups).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "__range", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset"))
+    before = Window.partitionBy(*groups, "__range").orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    placed = _join_null_safe(local, offsets, [*groups, "__range"]).withColumn(out, F.col("__before") + F.col("__offset") + 1)
+    return _join_null_safe(df.drop(out), placed.select(*keys, out), keys)
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join in which NULL keys are equal; ``right`` only adds its other columns."""
+    renamed = right.withColumnsRenamed({k: f"__k_{k}" for k in keys})
+    matches = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys]
+    return left.join(renamed, matches).drop(*[f"__k_{k}" for k in keys])

@@ -28,7 +28,7 @@ def repair_advice(wear: DataFrame, exposure: DataFrame, estimate: DataFrame) ->
         F.col("probability").desc(), F.col("last_date").desc(), F.col("serial").asc(), F.col("hazard_id").desc()
     )
     kept = joined.withColumn("_rn", F.row_number().over(keep)).where(F.col("_rn") == 1).drop("_rn")
-    ranked = rank_by(kept, [F.col("probability").desc()], out="priority")
+    ranked = rank_by(kept, ["-probability"], out="priority")
     return ranked.select(
         *ROOM_REPAIR,
         "last_date",

@@ -36,8 +36,8 @@ def job_keys(stages: DataFrame) -> DataFrame:
 
 def price_orders(orders: DataFrame, materials: DataFrame) -> DataFrame:
     """Orders with all their columns and total_cost = unit_price x quantity from the
-    exact (material, supplier) price; NULL when no price matches."""
-    prices = materials.select("material_name", "supplier_name", "unit_price")
+    exact (material, supplier) price, the highest one listed; NULL when no price matches."""
+    prices = materials.groupBy("material_name", "supplier_name").agg(F.max("unit_price").alias("unit_price"))
     priced = orders.drop("total_cost").join(prices, ["material_name", "supplier_name"], "left")
     priced = priced.withColumn("total_cost", (F.col("unit_price") * F.col("quantity")).cast("long"))
     return priced.select(*orders.columns) if "total_cost" in orders.columns else priced.drop("unit_price")

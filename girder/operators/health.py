@@ -36,7 +36,7 @@ def margins_from_sums(sums: DataFrame) -> DataFrame:
 
 def rate_buildings(margins: DataFrame) -> DataFrame:
     """Rank unrounded margins ascending (unknown first) and band them."""
-    ranked = rank_by(margins, [F.col("raw").asc_nulls_first()], out="priority")
+    ranked = rank_by(margins, ["raw"], out="priority")
     return ranked.select(
         "building_id",
         half_away("raw").alias("margin"),
@@ -81,8 +81,7 @@ def _forecast_output(ranked: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _forecast_order() -> list:
-    return [F.col("raw").asc_nulls_first(), F.col("earliest_date").asc_nulls_first()]
+FORECAST_ORDER = ["raw", "earliest_date"]
 
 
 def damage_forecast(readings: DataFrame, sensor_kind: str = "gyroscope", literal: bool = False) -> DataFrame:
@@ -94,12 +93,12 @@ def damage_forecast(readings: DataFrame, sensor_kind: str = "gyroscope", literal
     gaps with the legacy day count (see ``readings.calendar_gap``).
     """
     stats = _forecast_columns(alarm_statistics(readings, sensor_kind, literal))
-    ranked = rank_by(stats, _forecast_order(), out="priority")
+    ranked = rank_by(stats, FORECAST_ORDER, out="priority")
     return _forecast_output(ranked, ["building_id"])
 
 
 def damage_forecast_all_kinds(readings: DataFrame) -> DataFrame:
     """The damage forecast for every sensor kind, ranked within each kind."""
     stats = _forecast_columns(alarm_statistics(readings))
-    ranked = rank_by(stats, _forecast_order(), out="priority", within=["sensor_kind"])
+    ranked = rank_by(stats, FORECAST_ORDER, out="priority", within=["sensor_kind"])
     return _forecast_output(ranked, ["sensor_kind", "building_id"])

@@ -85,12 +85,12 @@ def check_stages(stages: DataFrame, projects: DataFrame) -> DataFrame:
 def check_purchases(orders: DataFrame, materials: DataFrame, stages: DataFrame) -> DataFrame:
     """Order insert rules; total_cost is always recomputed from the price list."""
     df = with_conflicting_key(orders, list(PRIMARY_KEYS["material_orders"]), "__dup")
-    prices = materials.groupBy("material_name", "supplier_name").agg(F.max("unit_price").alias("__price"))
+    prices = materials.groupBy("material_name", "supplier_name").agg(F.max("unit_price").alias("__price"), F.lit(True).alias("__listed"))
     df = df.join(prices, ["material_name", "supplier_name"], "left")
     df = with_match_flag(df, costs.job_keys(stages), JOB_KEY, JOB_KEY, "__job")
     required = [c for c in orders.columns if c != "total_cost"]
     rules = [
-        ("unknown_material", F.col("__price").isNull()),
+        ("unknown_material", F.col("__listed").isNull()),
         ("unknown_job", ~F.col("__job")),
         ("missing_value", any_null(required)),
         ("duplicate_key", F.col("__dup")),
@@ -139,17 +139,16 @@ def check_openings(rooms: DataFrame, literal: bool = False) -> DataFrame:
     """Size and topology rules for every door and window of the surveyed rooms.
 
     The owner room A is the row's own room; a door's target room B is looked
-    up among the distinct rooms. The usable wall is a room's longer side.
+    up by key; of several recorded sizes the smallest counts. The usable wall is a room's longer side.
     """
     items = layout.openings(rooms)
-    target = rooms.select(
-        F.col("building_id").alias("__tb"),
-        F.col("floor_id").alias("__tf"),
-        F.col("room_id").alias("__tr"),
+    sizes = F.struct(
         F.col("min_height").alias("__b_min"),
         F.col("max_height").alias("__b_max"),
         usable_wall(F.col("length"), F.col("width"), literal).alias("__b_side"),
-    ).distinct()
+    )
+    keys = [F.col(c).alias(k) for c, k in zip(ROOM_KEY, ("__tb", "__tf", "__tr"))]
+    target = rooms.groupBy(*keys).agg(F.min(sizes).alias("__sizes")).select("__tb", "__tf", "__tr", "__sizes.*")
     is_door = F.col("kind") == "door"
     joined = items.join(
         target,

@@ -73,13 +73,17 @@ def with_next_day(days: DataFrame) -> DataFrame:
     """
     return days.withColumn(
         "next_day",
-        F.lead("event_date").over(Window.partitionBy("sensor_kind", "building_id").orderBy("event_date")),
+        F.when(
+            F.col("event_date").isNotNull(),
+            F.lead("event_date").over(Window.partitionBy("sensor_kind", "building_id").orderBy("event_date")),
+        ),
     )
 
 
 def link_copies(copies: DataFrame, days: DataFrame) -> DataFrame:
     """Distinct alarms with ``is_last`` (last of its day) and ``next_day`` from ``days``."""
-    linked = copies.join(days, _DAY)
+    renamed = days.withColumnsRenamed({c: f"__{c}" for c in _DAY})
+    linked = copies.join(renamed, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in _DAY]).drop(*[f"__{c}" for c in _DAY])
     return linked.withColumn(
         "is_last", F.struct("serial", "floor_id", "room_id", "value").eqNullSafe(F.col("last_alarm"))
     ).drop("last_alarm")
@@ -165,6 +169,7 @@ def alarm_statistics(readings: DataFrame, sensor_kind: str | None = None, litera
         return _literal_statistics(readings, sensor_kind)
     stats = alarms.groupBy("sensor_kind", "building_id").agg(
         F.count(F.lit(1)).alias("n_alarms"),
+        F.count("event_date").alias("_n_dated"),
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
         exact_sum("value").alias("_sum"),
@@ -175,8 +180,8 @@ def alarm_statistics(readings: DataFrame, sensor_kind: str | None = None, litera
         "sensor_kind",
         "building_id",
         F.when(
-            F.col("n_alarms") > 1,
-            F.datediff("last_date", "first_date") / (F.col("n_alarms") - 1),
+            F.col("_n_dated") > 1,
+            F.datediff("last_date", "first_date") / (F.col("_n_dated") - 1),
         ).alias("mean_gap"),
         "first_date",
         "last_date",

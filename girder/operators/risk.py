@@ -17,8 +17,8 @@ _PAIR = ["hazard_id", "area_id"]
 
 
 def impacts_with_area(impacts: DataFrame, buildings: DataFrame) -> DataFrame:
-    """Impacts tagged with their building's area; impacts of unknown buildings drop out."""
-    return impacts.join(buildings.select("building_id", "area_id"), "building_id")
+    """Impacts tagged with their building's area; impacts of unknown buildings drop out, and a building listed twice counts once."""
+    return impacts.join(buildings.select("building_id", "area_id").distinct(), "building_id")
 
 
 def impact_score(impacts: DataFrame) -> F.Column:
@@ -87,7 +87,7 @@ def historical_risk(surveys: DataFrame, impacts: DataFrame, buildings: DataFrame
         )
     )
     day_number = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
-    later = Window.partitionBy(*_PAIR).orderBy(day_number).rangeBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*_PAIR).orderBy(day_number.desc()).rangeBetween(Window.unboundedPreceding, -1)
     summed = timeline.withColumn("later_total", F.sum("total").over(later)).withColumn("later_n", F.sum("n").over(later))
     rated = summed.where(F.col("is_survey"))
     return rated.select(
@@ -140,11 +140,11 @@ def hazard_rank_by_area(impacts: DataFrame, buildings: DataFrame, areas: DataFra
 
     ``literal`` applies the legacy ascending order, which ranks the rarest hazard first.
     """
-    located = impacts_with_area(impacts, buildings).join(areas.select("area_id", "location"), "area_id")
+    located = impacts_with_area(impacts, buildings).join(areas.groupBy("area_id").agg(F.min("location").alias("location")), "area_id")
     counts = located.groupBy("area_id", "location", "hazard_id").agg(F.count(F.lit(1)).alias("n_events"))
     names = impacts.groupBy("hazard_id").agg(F.min("hazard_type").alias("hazard_type"))
     named = counts.join(names, "hazard_id", "left")
-    order = F.col("n_events").asc() if literal else F.col("n_events").desc()
+    order = "n_events" if literal else "-n_events"
     ranked = rank_by(named, [order], out="rank", within=["area_id"])
     return ranked.select(
         "area_id", "location", "hazard_id", "hazard_type", "n_events", F.col("rank").cast("int").alias("rank")

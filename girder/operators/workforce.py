@@ -12,12 +12,13 @@ SECONDS_PER_HOUR = 3600
 
 
 def _capacity(workers: DataFrame, role: str, as_of: Column, out: str) -> DataFrame:
-    staff = workers.where(F.col("role") == role).select(*CONTRACT_KEY, "hired_on")
+    """One row per contract; of several recorded hiring dates the earliest counts."""
+    staff = workers.where(F.col("role") == role).groupBy(*CONTRACT_KEY).agg(F.min("hired_on").alias("hired_on"))
     experience = (F.year(as_of) - F.year("hired_on")).cast("int")
     rated = staff.withColumn("experience_years", experience).withColumn(
         out, F.round(F.col("experience_years") / F.lit(2), 0).cast("int")
     )
-    return rated.select(*CONTRACT_KEY, "experience_years", out).distinct()
+    return rated.select(*CONTRACT_KEY, "experience_years", out)
 
 
 def manager_capacity(workers: DataFrame, as_of: Column) -> DataFrame:
@@ -44,7 +45,7 @@ def _overtime(shifts: DataFrame, workers: DataFrame, by: list[str]) -> DataFrame
 
 def overtime_rank(shifts: DataFrame, workers: DataFrame) -> DataFrame:
     """All-time hours over the annual cap per worker, dense-ranked from most overtime."""
-    ranked = rank_by(_overtime(shifts, workers, []), [F.col("overtime_hours").desc()], out="rank", dense=True)
+    ranked = rank_by(_overtime(shifts, workers, []), ["-overtime_hours"], out="rank", dense=True)
     return ranked.select("worker_id", "overtime_hours", F.col("rank").cast("int").alias("rank"))
 
 
@@ -52,7 +53,7 @@ def overtime_rank_by_year(shifts: DataFrame, workers: DataFrame) -> DataFrame:
     """Hours over the annual cap per worker and calendar year, dense-ranked within the year."""
     yearly = shifts.withColumn("year", F.year("shift_date").cast("int"))
     ranked = rank_by(
-        _overtime(yearly, workers, ["year"]), [F.col("overtime_hours").desc()], out="rank", dense=True, within=["year"]
+        _overtime(yearly, workers, ["year"]), ["-overtime_hours"], out="rank", dense=True, within=["year"]
     )
     return ranked.select("worker_id", "year", "overtime_hours", F.col("rank").cast("int").alias("rank"))
 
@@ -63,5 +64,5 @@ def project_headcount_rank(projects: DataFrame, shifts: DataFrame, buildings: Da
     located = matched.join(buildings.select("building_id", "area_id"), "building_id")
     crews = located.select("area_id", "project_code", "worker_id").distinct()
     counts = crews.groupBy("area_id", "project_code").agg(F.count("worker_id").alias("n_workers"))
-    ranked = rank_by(counts, [F.col("n_workers").desc()], out="rank", within=["area_id"])
+    ranked = rank_by(counts, ["-n_workers"], out="rank", within=["area_id"])
     return ranked.select("area_id", "project_code", "n_workers", F.col("rank").cast("int").alias("rank"))

@@ -9,7 +9,6 @@ idempotent under replay. Nothing here deletes files.
 
 from __future__ import annotations
 
-import time
 import uuid
 from functools import reduce
 
@@ -49,8 +48,9 @@ class Store:
     # ------------------------------------------------------------------ snapshots
     def write_snapshot(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Store ``df`` as the newest snapshot of table ``name`` and return the stored rows."""
-        version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-        path = f"{self.table_dir(name)}/snapshot-{version}"
+        earlier = self._children(self.table_dir(name), "snapshot-")
+        number = int(earlier[-1].split("-")[1]) + 1 if earlier else 0
+        path = f"{self.table_dir(name)}/snapshot-{number:012d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -36,6 +36,8 @@ READING_COLUMNS = [
 ]
 
 
+#: The store and the quarantine keep whole readings.
+ALL_READING_COLUMNS = [f.name for f in SCHEMAS["sensor_readings"].fields]
 KEY_MONTH = "key_month"
 
 
@@ -92,15 +94,14 @@ def keyed_ingest_batch(
 
 def run_reading_ingest(spark: SparkSession, source: DataFrame, rooms: DataFrame, run: StreamRun) -> None:
     handle = keyed_ingest_batch(
-        run, "sensor_readings", lambda b, e: ingest.check_readings(b, rooms, e), READING_COLUMNS, ["sensor_kind"]
+        run, "sensor_readings", lambda b, e: ingest.check_readings(b, rooms, e), ALL_READING_COLUMNS, ["sensor_kind"]
     )
     run_available(source.writeStream.foreachBatch(handle), run, "reading_ingest")
 
 
 def stored_readings(run: StreamRun) -> DataFrame:
     """The reading store's accepted rows."""
-    fields = {f.name: f for f in SCHEMAS["sensor_readings"].fields}
-    return run.store.read_batches("accepted", T.StructType([fields[c] for c in READING_COLUMNS])).select(*READING_COLUMNS)
+    return run.store.read_batches("accepted", SCHEMAS["sensor_readings"]).select(*READING_COLUMNS)
 
 
 def reading_stream_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ adds one row per job, not one per shift, to the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -237,3 +237,16 @@ def schedule_slippage(stages: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(late, delay)), F.lit(0)).cast("long").alias("total_delay_days"),
         F.max(F.when(late, delay)).alias("max_delay_days"),
     )
+
+
+def open_stage_overdue(stages: DataFrame, as_of: Column) -> DataFrame:
+    """Stages that are open on ``as_of`` although their estimated end has passed, and how many their project has.
+
+    A stage is open while it has no end date or one after ``as_of``. Rows repeating a stage key count once.
+    """
+    is_open = F.col("ended_on").isNull() | (F.col("ended_on") > as_of)
+    overdue = stages.where(is_open & (F.col("estimated_end") < as_of)).groupBy(*STAGE_KEY).agg(F.max("estimated_end").alias("estimated_end"))
+    per_project = overdue.groupBy(*PROJECT_KEY).agg(F.count(F.lit(1)).alias("project_overdue"))
+    return overdue.join(per_project, PROJECT_KEY).select(
+        *STAGE_KEY, "estimated_end", F.datediff(as_of, "estimated_end").alias("days_overdue"), "project_overdue"
+    )

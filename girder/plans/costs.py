@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from girder.operators import costs
+from girder.plans.workforce import as_of_date
 from girder.sources.store import Store
 from girder.sources.tables import Tables
 
@@ -78,3 +79,8 @@ def top_material_by_job_type(spark: SparkSession, root: str) -> DataFrame:
 def schedule_slippage(spark: SparkSession, root: str) -> DataFrame:
     """Stages finished after their estimated end, per project."""
     return costs.schedule_slippage(Tables(spark, root).stages)
+
+
+def open_stage_overdue(spark: SparkSession, root: str) -> DataFrame:
+    """Open stages past their estimated end as of ``spark.girder.as_of``, or today."""
+    return costs.open_stage_overdue(Tables(spark, root).stages, as_of_date(spark))

@@ -1,6 +1,8 @@
 """Worked examples on small inline rows, including odd ones (NULL flags,
 exact repeats, sign of remainders, divisions by zero)."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from girder.operators import costs, health, ingest, readings, risk, workforce
@@ -266,3 +268,23 @@ def test_large_copy_group_keeps_exactly_one_row(spark):
     checked = ingest.check_readings(copies.unionByName(late).unionByName(other), rooms)
     counts = {(r["serial"], r["accepted"]): r["count"] for r in checked.groupBy("serial", "accepted").count().collect()}
     assert counts == {("s1", True): 1, ("s1", False): 4000, ("s2", True): 1}
+
+
+def test_overdue_stages_count_once_per_key(spark):
+    day = dt.date
+    rows = [
+        (1, "P", "ST01", day(2025, 1, 1), None),
+        (1, "P", "ST01", day(2025, 1, 1), None),
+        (1, "P", "ST02", day(2025, 1, 5), day(2025, 2, 1)),
+        (1, "P", "ST03", day(2025, 1, 5), day(2025, 1, 9)),
+        (1, "P", "ST04", day(2025, 1, 10), None),
+    ]
+    stages = spark.createDataFrame(rows, "building_id long, project_code string, stage_id string, estimated_end date, ended_on date")
+    got = costs.open_stage_overdue(stages, F.lit("2025-01-10").cast("date")).collect()
+    assert sorted((r.stage_id, r.days_overdue, r.project_overdue) for r in got) == [("ST01", 9, 2), ("ST02", 5, 2)]
+
+
+def test_repeated_lookup_rows_change_no_price(spark):
+    orders = spark.createDataFrame([("L1", "brick", "S", 3, 0)], "lot_code string, material_name string, supplier_name string, quantity int, total_cost long")
+    prices = spark.createDataFrame([("brick", "S", 5), ("brick", "S", 5)], "material_name string, supplier_name string, unit_price long")
+    assert [r.total_cost for r in costs.price_orders(orders, prices).collect()] == [15]

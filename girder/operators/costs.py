@@ -113,9 +113,12 @@ def stage_cost_from_jobs(stages: DataFrame, parts: DataFrame) -> DataFrame:
 
     cost = labour + material rounded, but 0 when either part is missing.
     """
-    keys = stages.select(*STAGE_KEY).distinct()
-    listed = parts.join(job_keys(stages), JOB_KEY, "left_semi")
-    sums = listed.groupBy(*STAGE_KEY).agg(
+    return stage_cost_from_parts(stages.select(*STAGE_KEY).distinct(), parts.join(job_keys(stages), JOB_KEY, "left_semi"))
+
+
+def stage_cost_from_parts(keys: DataFrame, parts: DataFrame) -> DataFrame:
+    """Costs of the stages in ``keys`` from the cost parts of their jobs, each job once."""
+    sums = parts.groupBy(*STAGE_KEY).agg(
         F.sum("wage_seconds").alias("wage_seconds"),
         F.sum("material_cost").alias("material_cost"),
         F.count("material_cost").alias("__orders"),

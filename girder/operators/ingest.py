@@ -45,6 +45,21 @@ def declared_widths(table: str) -> dict[str, int]:
     return out
 
 
+ARRIVAL_TIMES = {"stages": "recorded_at", "sensor_readings": "received_at", "hazard_impacts": "reported_at"}
+
+
+def first_arrivals(rows: DataFrame, table: str, flag: str, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``flag``: an earlier row of the table has the key, or a different one of the same time."""
+    return with_later_arrival(rows, list(PRIMARY_KEYS[table]), ARRIVAL_TIMES[table], flag, exclude)
+
+
+def settle_arrivals(arrivals: DataFrame, table: str) -> DataFrame:
+    """Rows checked on their own, possibly at different times, judged together: repeated keys get their violation."""
+    judged = first_arrivals(arrivals.drop("accepted"), table, "__dup", exclude=("violations",))
+    found = F.when(F.col("__dup"), F.array_sort(F.array_append("violations", F.lit("duplicate_key")))).otherwise(F.col("violations"))
+    return judged.withColumn("violations", found).withColumn("accepted", F.size("violations") == 0).drop("__dup")
+
+
 def check_projects(projects: DataFrame, buildings: DataFrame, workers: DataFrame) -> DataFrame:
     """Project insert rules; planned_stages is raised to at least five."""
     df = with_conflicting_key(projects, list(PRIMARY_KEYS["projects"]), "__dup")
@@ -71,7 +86,7 @@ def check_projects(projects: DataFrame, buildings: DataFrame, workers: DataFrame
 
 def check_stages(stages: DataFrame, projects: DataFrame) -> DataFrame:
     """Stage insert rules; a stage key recorded earlier rejects later recordings."""
-    df = with_later_arrival(stages, list(PRIMARY_KEYS["stages"]), "recorded_at", "__dup")
+    df = first_arrivals(stages, "stages", "__dup")
     df = with_match_flag(df, projects, ["building_id", "project_code"], ["building_id", "project_code"], "__project")
     required = ["building_id", "project_code", "stage_id", "started_on", "estimated_end", "ended_on"]
     rules = [
@@ -213,40 +228,29 @@ READING_REQUIRED = [
 ]
 
 
-def check_readings(readings: DataFrame, rooms: DataFrame, earlier_keys: DataFrame | None = None) -> DataFrame:
+def check_readings(readings: DataFrame, rooms: DataFrame, arrivals_only: bool = False) -> DataFrame:
     """Reading insert rules; the earliest received row of a key is the one kept.
 
-    ``earlier_keys`` (reading keys already stored) rejects any row whose key
-    was stored before, however late it arrives.
+    ``arrivals_only`` leaves repeated keys to ``settle_arrivals``.
     """
-    key = list(PRIMARY_KEYS["sensor_readings"])
-    df = with_later_arrival(readings, key, "received_at", "__dup")
+    df = readings.withColumn("__dup", F.lit(False)) if arrivals_only else first_arrivals(readings, "sensor_readings", "__dup")
     df = with_match_flag(df, rooms, ROOM_KEY, ROOM_KEY, "__room")
-    dup = F.col("__dup")
-    if earlier_keys is not None:
-        df = with_match_flag(df, earlier_keys, key, key, "__stored")
-        dup = dup | F.col("__stored")
     rules = [
         ("unknown_room", ~F.col("__room")),
         ("missing_value", any_null(READING_REQUIRED)),
-        ("duplicate_key", dup),
+        ("duplicate_key", F.col("__dup")),
     ]
     return _finish(df, rules)
 
 
-def check_impacts(impacts: DataFrame, buildings: DataFrame, earlier_keys: DataFrame | None = None) -> DataFrame:
-    """Impact insert rules; the earliest reported row of a key is the one kept."""
-    key = list(PRIMARY_KEYS["hazard_impacts"])
-    df = with_later_arrival(impacts, key, "reported_at", "__dup")
+def check_impacts(impacts: DataFrame, buildings: DataFrame, arrivals_only: bool = False) -> DataFrame:
+    """Impact insert rules; the earliest reported row of a key is the one kept (``arrivals_only`` as for readings)."""
+    df = impacts.withColumn("__dup", F.lit(False)) if arrivals_only else first_arrivals(impacts, "hazard_impacts", "__dup")
     df = with_match_flag(df, buildings, ["building_id"], ["building_id"], "__building")
-    dup = F.col("__dup")
-    if earlier_keys is not None:
-        df = with_match_flag(df, earlier_keys, key, key, "__stored")
-        dup = dup | F.col("__stored")
     rules = [
         ("unknown_building", ~F.col("__building")),
         ("missing_value", any_null(list(impacts.columns))),
-        ("duplicate_key", dup),
+        ("duplicate_key", F.col("__dup")),
     ]
     return _finish(df, rules)
 

@@ -44,39 +44,34 @@ def with_conflicting_key(df: DataFrame, key: list[str], flag: str, exclude: tupl
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def with_later_arrival(df: DataFrame, key: list[str], arrived: str, flag: str) -> DataFrame:
+def with_later_arrival(df: DataFrame, key: list[str], arrived: str, flag: str, exclude: tuple[str, ...] = ()) -> DataFrame:
     """Add ``flag``: the row is not the one first arrival kept for its key.
 
     Rows are judged in ``arrived`` order (unknown times last). The earliest row
     of a key is kept; if several rows tie on the earliest time they are kept as
-    one when identical and all rejected otherwise.
-
-    Everything is decided by partial aggregations per key joined back to the
-    rows, never by gathering a key's rows in one task, so a key (or a group of
-    exact copies) holding a large share of all rows stays spread out. Keys
-    held by one row are settled by the first aggregation; only the rows of
-    repeated keys go through the tie rules. A row id assigned at the scan
-    picks the single copy kept among identical ties; it is the same on
-    recomputation because it depends only on the input splits.
+    one when identical (``exclude`` aside) and all rejected otherwise.
+
+    One partial aggregation per key finds the earliest row, and the smallest
+    and largest of the rows tied with it; only repeated keys are joined back.
+    No key's rows are gathered, so a key or a group of exact copies holding a
+    large share of all rows stays spread out. The row id picks one of identical
+    ties; it is the same on recomputation because it depends only on the input
+    splits.
     """
-    row_id = "__row_id"
-    rows = df.withColumn(row_id, F.monotonically_increasing_id())
-    first = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"), F.min(arrived).alias("__t0"))
-    repeated = first.where(F.col("__n") > 1).select(*[F.col(k).alias(f"__k_{k}") for k in key], "__t0")
-    cond = [rows[k].eqNullSafe(repeated[f"__k_{k}"]) for k in key]
-    single = rows.join(repeated, cond, "left_anti").withColumn(flag, F.lit(False))
-    multi = rows.join(repeated, cond, "inner").drop(*[f"__k_{k}" for k in key])
-    whole = whole_row(df)
-    tied = multi.where(F.col(arrived).eqNullSafe(F.col("__t0")))
-    verdict = tied.groupBy(*key).agg(
-        F.min(row_id).alias("__kept"), (~F.min(whole).eqNullSafe(F.max(whole))).alias("__conflict")
-    ).select(*[F.col(k).alias(f"__s_{k}") for k in key], "__kept", "__conflict")
-    cond = [multi[k].eqNullSafe(verdict[f"__s_{k}"]) for k in key]
-    judged = multi.join(verdict, cond, "left")
-    later = F.col(row_id) != F.col("__kept")
-    multi_flagged = judged.withColumn(flag, later | F.coalesce(F.col("__conflict"), F.lit(False)))
-    out = single.unionByName(multi_flagged.select(*single.columns))
-    return out.drop(row_id)
+    rows = df.withColumn("__row_id", F.monotonically_increasing_id())
+    time, whole = F.col(arrived), whole_row(df, exclude)
+    # Grows as the time falls, so that the largest struct is one of the earliest rows too.
+    before = -F.unix_micros(time)
+    per_key = rows.groupBy(*[F.col(k).alias(f"__k_{k}") for k in key]).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min(F.struct(time.isNull(), time, "__row_id")).getField("__row_id").alias("__kept"),
+        F.min(F.struct(time.isNull(), time, whole.alias("row"))).getField("row").alias("__lo"),
+        F.max(F.struct(time.isNotNull(), before, whole.alias("row"))).getField("row").alias("__hi"),
+    )
+    repeated = per_key.where(F.col("__n") > 1).select(*[f"__k_{k}" for k in key], "__kept", (~F.col("__lo").eqNullSafe(F.col("__hi"))).alias("__conflict"))
+    judged = rows.join(repeated, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in key], "left")
+    later = F.coalesce((F.col("__row_id") != F.col("__kept")) | F.col("__conflict"), F.lit(False))
+    return judged.select(*df.columns, later.alias(flag))
 
 
 def any_null(columns: list[str]) -> Column:

@@ -2,7 +2,8 @@
 
 Parquet has no transactions, so nothing is ever written over a path being
 read. Replacing a table writes a new snapshot folder; readers take the newest
-complete one. Appends are grouped in numbered batches; a batch that already
+complete one. Appends are grouped in numbered batches, which are partition folders
+of one table, so that any number of them is one scan; a batch that already
 has a complete attempt is not written again, which makes micro-batch writes
 idempotent under replay. Nothing here deletes files.
 """
@@ -10,7 +11,6 @@ idempotent under replay. Nothing here deletes files.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -72,11 +72,11 @@ class Store:
 
     # ------------------------------------------------------------------ batches
     def _batch_dir(self, name: str, batch_id: int) -> str:
-        return f"{self.table_dir(name)}/batch-{batch_id:012d}"
+        return f"{self.table_dir(name)}/commit={batch_id:012d}"
 
     def committed_attempt(self, name: str, batch_id: int) -> str | None:
         base = self._batch_dir(name, batch_id)
-        for child in self._children(base, "attempt-"):
+        for child in self._children(base, "attempt="):
             if self._exists(f"{base}/{child}/{SUCCESS}"):
                 return f"{base}/{child}"
         return None
@@ -88,7 +88,7 @@ class Store:
         """
         if self.committed_attempt(name, batch_id) is not None:
             return False
-        path = f"{self._batch_dir(name, batch_id)}/attempt-{uuid.uuid4().hex[:12]}"
+        path = f"{self._batch_dir(name, batch_id)}/attempt=t{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -96,8 +96,8 @@ class Store:
         return True
 
     def next_batch_id(self, name: str) -> int:
-        batches = self._children(self.table_dir(name), "batch-")
-        return int(batches[-1].split("-", 1)[1]) + 1 if batches else 0
+        batches = self._children(self.table_dir(name), "commit=")
+        return int(batches[-1].split("=", 1)[1]) + 1 if batches else 0
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Append ``df`` to ``name`` as a new batch; returns its batch id (single writer assumed)."""
@@ -107,8 +107,8 @@ class Store:
 
     def batch_paths(self, name: str, below: int | None = None) -> list[str]:
         paths = []
-        for child in self._children(self.table_dir(name), "batch-"):
-            batch_id = int(child.split("-", 1)[1])
+        for child in self._children(self.table_dir(name), "commit="):
+            batch_id = int(child.split("=", 1)[1])
             if below is not None and batch_id >= below:
                 continue
             attempt = self.committed_attempt(name, batch_id)
@@ -116,12 +116,10 @@ class Store:
                 paths.append(attempt)
         return paths
 
-    def read_batches(self, name: str, schema: T.StructType, below: int | None = None) -> DataFrame:
+    def read_batches(self, name: str, schema: T.StructType | str, below: int | None = None) -> DataFrame:
         """All committed batches of ``name`` (only those numbered below ``below`` if given)."""
         paths = self.batch_paths(name, below)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        # Each committed attempt is its own table root (it may hold partition
-        # folders), so attempts are read separately and unioned.
-        frames = [self.spark.read.schema(schema).parquet(p) for p in paths]
-        return reduce(lambda a, b: a.unionByName(b), frames)
+        names = T.StructType.fromDDL(schema).names if isinstance(schema, str) else schema.names
+        return self.spark.read.schema(schema).option("basePath", self.table_dir(name)).parquet(*paths).select(*names)

@@ -20,15 +20,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+#: Most files that a micro-batch takes unless told otherwise.
+FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream under its declared schema.
 
     The stream watches the table's folder and picks up files named like the
-    table, so new files dropped next to it arrive as new micro-batches.
+    table, so new files dropped next to it arrive as new micro-batches. A
+    backlog is taken in several micro-batches of bounded size.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_TRIGGER)
     return reader.parquet(root.rstrip("/"))
 
 

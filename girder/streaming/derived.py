@@ -38,22 +38,27 @@ def purchase_stream_cost(spark: SparkSession, root: str, max_files_per_trigger:
 
 # ---------------------------------------------------------------- project roll-up
 
-_STAGE_KEY = ["building_id", "project_code", "stage_id"]
 _PROJECT_KEY = ["building_id", "project_code"]
 _CONTRIBUTION = T.StructType(
     [
         T.StructField("building_id", T.LongType()),
         T.StructField("project_code", T.StringType()),
         T.StructField("stage_id", T.StringType()),
-        T.StructField("cost", T.LongType()),
+        T.StructField("job_id", T.StringType()),
+        T.StructField("wage_seconds", T.LongType()),
+        T.StructField("material_cost", T.LongType()),
     ]
 )
 
 
 def project_rollup(contributions: DataFrame, projects: DataFrame) -> DataFrame:
-    """Per project with stages: stage count, summed stage cost and progress against plan."""
+    """Per project with stages: stage count, summed stage cost and progress against plan.
+
+    ``contributions`` has one row per stage and job with the job's cost parts.
+    """
+    stage_costs = costs.stage_cost_from_parts(contributions.select(*costs.STAGE_KEY).distinct(), contributions)
     planned = costs.clamp_planned_stages(projects).groupBy(*_PROJECT_KEY).agg(F.max("planned_stages").alias("planned"))
-    sums = contributions.groupBy(*_PROJECT_KEY).agg(
+    sums = stage_costs.groupBy(*_PROJECT_KEY).agg(
         F.count_distinct("stage_id").alias("n_stages"), F.sum("cost").cast("long").alias("total_cost")
     )
     joined = sums.join(planned, _PROJECT_KEY, "left")
@@ -66,24 +71,24 @@ def project_rollup(contributions: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def run_project_rollup(source: DataFrame, job_parts: DataFrame, projects: DataFrame, run: StreamRun) -> None:
-    """Cost each newly seen stage once and publish the updated totals of its project.
+    """Cost each newly seen job of a stage once and publish the updated totals of its project.
 
-    ``dropDuplicates`` keeps the seen stage keys in the stream's state, with
-    no watermark, so a stage counts however late it arrives and never twice.
+    ``dropDuplicates`` keeps the seen stages and jobs in the stream's state, with
+    no watermark, so a job counts however late it arrives and never twice, also
+    if its stage was recorded before with other jobs.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = run.store
         if store.committed_attempt("updates", batch_id):
             return
-        stage_costs = costs.stage_cost_from_jobs(batch, job_parts).select(*_STAGE_KEY, "cost")
-        store.commit_batch(stage_costs, "contributions", batch_id)
+        store.commit_batch(batch.join(job_parts, costs.JOB_KEY, "left").select(*_CONTRIBUTION.names), "contributions", batch_id)
         touched = batch.select(*_PROJECT_KEY).distinct()
         so_far = store.read_batches("contributions", _CONTRIBUTION, below=batch_id + 1)
         updated = project_rollup(so_far.join(touched, _PROJECT_KEY, "left_semi"), projects)
         store.commit_batch(updated.withColumn("batch_id", F.lit(batch_id).cast("long")), "updates", batch_id)
 
-    deduped = source.select(*_STAGE_KEY, "jobs").dropDuplicates(_STAGE_KEY)
+    deduped = source.select(*costs.STAGE_KEY, F.explode_outer("jobs.job_id").alias("job_id")).dropDuplicates(costs.JOB_KEY)
     run_available(deduped.writeStream.foreachBatch(handle), run, "project_rollup")
 
 

@@ -1,23 +1,21 @@
 """Streaming ingestion of readings and impacts with the batch insert rules.
 
-Each micro-batch is judged against the static lookup tables and against the
-keys stored by earlier micro-batches, so a key seen before rejects later
-arrivals however late they come. Every output of a micro-batch is committed
-under its batch id; a replayed batch finds its commits and skips them, and
-its key check reads only the batches numbered before it.
+Each micro-batch is judged against the static lookup tables and stored under
+its batch id, rejected rows included; a replayed batch is skipped. Which row of
+a key came first is settled over all stored arrivals when the store is read, so
+the result doesn't depend on the order in which files turn up, and the cost of
+a micro-batch doesn't grow with the history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from girder.operators import ingest
-from girder.sources.schemas import PRIMARY_KEYS, SCHEMAS
+from girder.sources.schemas import SCHEMAS
 from girder.sources.tables import Tables, stream_table
 from girder.streaming.runner import StreamRun, run_available
 
@@ -36,72 +34,29 @@ READING_COLUMNS = [
 ]
 
 
-#: The store and the quarantine keep whole readings.
-ALL_READING_COLUMNS = [f.name for f in SCHEMAS["sensor_readings"].fields]
-KEY_MONTH = "key_month"
-
-
-def _seen_key_schema(table: str) -> T.StructType:
-    fields = {f.name: f for f in SCHEMAS[table].fields}
-    return T.StructType([fields[k] for k in PRIMARY_KEYS[table]] + [T.StructField(KEY_MONTH, T.StringType())])
-
-
-def keyed_ingest_batch(
-    run: StreamRun,
-    table: str,
-    check: Callable[[DataFrame, DataFrame], DataFrame],
-    stored_columns: list[str],
-    partition_by: list[str] | None = None,
-    date_column: str = "event_date",
-) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function applying ``check(batch, earlier_keys)`` to each micro-batch.
-
-    Keys seen by earlier micro-batches are stored partitioned by the month of
-    their ``date_column``; a micro-batch reads only the months its own rows
-    fall in, so its key check grows with how late rows arrive, not with the
-    whole history. The months are collected to the driver: at most one value
-    per calendar month.
-    """
-    key = list(PRIMARY_KEYS[table])
-    key_schema = _seen_key_schema(table)
-    month = F.date_format(F.col(date_column), "yyyy-MM")
+def store_arrivals(run: StreamRun, check: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that stores each micro-batch with the violations ``check`` finds row by row."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store = run.store
-        if all(store.committed_attempt(n, batch_id) for n in ("accepted", "quarantine", "seen_keys")):
-            return
-        # A micro-batch is bounded, so it is read once and kept for the several
-        # passes the rules make over it.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        months = [r[0] for r in batch.select(month.alias("m")).distinct().collect()]
-        known = [m for m in months if m is not None]
-        earlier = store.read_batches("seen_keys", key_schema, below=batch_id)
-        earlier = earlier.where(F.col(KEY_MONTH).isin(known)).drop(KEY_MONTH)
-        checked = check(batch, earlier).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.commit_batch(checked.where(F.col("accepted")).select(*stored_columns).distinct(), "accepted", batch_id, partition_by)
-            store.commit_batch(
-                checked.where(~F.col("accepted")).select(*stored_columns, "violations"), "quarantine", batch_id
-            )
-            seen = checked.select(*key, month.alias(KEY_MONTH)).distinct()
-            store.commit_batch(seen, "seen_keys", batch_id, [KEY_MONTH])
-        finally:
-            checked.unpersist()
-            batch.unpersist()
+        run.store.commit_batch(check(batch).drop("accepted"), "arrivals", batch_id, partition_by)
 
     return handle
 
 
+def judged_arrivals(run: StreamRun, table: str) -> DataFrame:
+    """Every row that arrived so far, with its ``violations`` and whether it is ``accepted``."""
+    schema = T.StructType([*SCHEMAS[table].fields, T.StructField("violations", T.ArrayType(T.StringType()))])
+    return ingest.settle_arrivals(run.store.read_batches("arrivals", schema), table)
+
+
 def run_reading_ingest(spark: SparkSession, source: DataFrame, rooms: DataFrame, run: StreamRun) -> None:
-    handle = keyed_ingest_batch(
-        run, "sensor_readings", lambda b, e: ingest.check_readings(b, rooms, e), ALL_READING_COLUMNS, ["sensor_kind"]
-    )
+    handle = store_arrivals(run, lambda batch: ingest.check_readings(batch, rooms, arrivals_only=True), ["sensor_kind"])
     run_available(source.writeStream.foreachBatch(handle), run, "reading_ingest")
 
 
 def stored_readings(run: StreamRun) -> DataFrame:
     """The reading store's accepted rows."""
-    return run.store.read_batches("accepted", SCHEMAS["sensor_readings"]).select(*READING_COLUMNS)
+    return judged_arrivals(run, "sensor_readings").where("accepted").select(*READING_COLUMNS)
 
 
 def reading_stream_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -115,13 +70,13 @@ IMPACT_COLUMNS = [f.name for f in SCHEMAS["hazard_impacts"].fields]
 
 
 def run_impact_ingest(spark: SparkSession, source: DataFrame, buildings: DataFrame, run: StreamRun) -> None:
-    handle = keyed_ingest_batch(run, "hazard_impacts", lambda b, e: ingest.check_impacts(b, buildings, e), IMPACT_COLUMNS)
+    handle = store_arrivals(run, lambda batch: ingest.check_impacts(batch, buildings, arrivals_only=True))
     run_available(source.writeStream.foreachBatch(handle), run, "impact_ingest")
 
 
 def stored_impacts(run: StreamRun) -> DataFrame:
     """The impact store's accepted rows."""
-    return run.store.read_batches("accepted", SCHEMAS["hazard_impacts"]).select(*IMPACT_COLUMNS)
+    return judged_arrivals(run, "hazard_impacts").where("accepted").select(*IMPACT_COLUMNS)
 
 
 def impact_stream_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -3,10 +3,11 @@ checkpoint, end in the same state as the batch definition over all rows."""
 
 import tempfile
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from girder.operators.ingest import check_impacts
 from girder.plans.reference_sql import reference_sql
 from girder.sources.tables import Tables, stream_table
 from girder.streaming import derived, ingest
@@ -18,29 +19,10 @@ PARTS = 4
 
 
 def write_parts(root, name, order_by, folder):
-    """Split a table into PARTS files in arrival order; rows sharing an arrival time stay together."""
-    table = pq.read_table(f"{root}/{name}.parquet")
-    values = pc.unique(table[order_by]).sort()
-    bounds = [values[int(len(values) * i / PARTS)] for i in range(1, PARTS)] if len(values) >= PARTS else []
-    parts, lower = [], None
-    for upper in [*bounds, None]:
-        mask = None
-        if lower is not None:
-            mask = pc.greater_equal(table[order_by], lower)
-        if upper is not None:
-            below = pc.less(table[order_by], upper)
-            mask = below if mask is None else pc.and_(mask, below)
-        part = table if mask is None else table.filter(pc.fill_null(mask, lower is None))
-        parts.append(part)
-        lower = upper
-    nulls = table.filter(pc.is_null(table[order_by]))
-    if len(nulls):
-        parts[-1] = __import__("pyarrow").concat_tables([parts[-1], nulls])
-    paths = []
-    for i, part in enumerate(parts):
-        path = f"{folder}/{name}-{i:04d}.parquet"
-        paths.append((path, part))
-    return paths
+    """Split a table into PARTS files, the latest arrivals in the first; rows that share a time may be in two files."""
+    table = pq.read_table(f"{root}/{name}.parquet").sort_by([(order_by, "descending")])
+    size = -(-len(table) // PARTS)
+    return [(f"{folder}/{name}-{i:04d}.parquet", table.slice(i * size, size)) for i in range(PARTS)]
 
 
 def run_in_two_sessions(spark, root, name, order_by, start):
@@ -118,17 +100,33 @@ def test_current_risk_stream_matches_batch(spark, root):
 def test_replayed_micro_batch_is_not_written_twice(spark, sf_small):
     t = Tables(spark, sf_small)
     run = StreamRun(spark, tempfile.mkdtemp(prefix="girder-run-"))
-    handle = ingest.keyed_ingest_batch(
-        run,
-        "hazard_impacts",
-        lambda b, e: ingest.ingest.check_impacts(b, t.buildings, e),
-        ingest.IMPACT_COLUMNS,
-    )
-    batch = t.hazard_impacts
-    handle(batch, 0)
+    handle = ingest.store_arrivals(run, lambda batch: check_impacts(batch, t.buildings, arrivals_only=True))
+    handle(t.hazard_impacts, 0)
     first = ingest.stored_impacts(run).count()
-    handle(batch, 0)
-    assert ingest.stored_impacts(run).count() == first
-    handle(batch, 1)
-    # every key was seen in batch 0, so batch 1 adds nothing to the store
+    handle(t.hazard_impacts, 0)
+    assert ingest.judged_arrivals(run, "hazard_impacts").count() == t.hazard_impacts.count()
+    handle(t.hazard_impacts, 1)
+    # Batch 1 holds copies only, and one of each group of copies counts.
     assert ingest.stored_impacts(run).count() == first
+
+
+def test_any_number_of_batches_is_one_scan(spark):
+    store = StreamRun(spark, tempfile.mkdtemp(prefix="girder-run-")).store
+    for n in range(5):
+        store.append(spark.range(n, n + 1).withColumn("kind", F.lit(f"k{n % 2}")), "numbers", ["kind"])
+    found = store.read_batches("numbers", "id long, kind string")
+    assert sorted(map(tuple, found.collect())) == [(n, f"k{n % 2}") for n in range(5)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_stage_recorded_twice_costs_all_its_jobs(spark):
+    """Made-up stage whose second recording, in a later batch, lists another job."""
+    stages = "building_id long, project_code string, stage_id string, jobs array<struct<job_id: string, job_type: string, hours_required: int>>"
+    parts = spark.createDataFrame([(1, "p", "s", "a", 36000, 10), (1, "p", "s", "b", 36000, 10)], "building_id long, project_code string, stage_id string, job_id string, wage_seconds long, material_cost long")
+    projects = spark.createDataFrame([(1, "p", 5)], "building_id long, project_code string, planned_stages int")
+    run = StreamRun(spark, tempfile.mkdtemp(prefix="girder-run-"))
+    source = tempfile.mkdtemp(prefix="girder-src-")
+    for jobs in ([("a", "x", 1)], [("a", "x", 1), ("b", "x", 1)]):
+        spark.createDataFrame([(1, "p", "s", jobs)], stages).write.mode("append").parquet(source)
+        derived.run_project_rollup(spark.readStream.schema(stages).parquet(source), parts, projects, run)
+    assert [tuple(r) for r in derived.rolled_up_projects(run, projects).collect()] == [(1, "p", 1, 40, 20)]

@@ -86,7 +86,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         def of(text: bytes, shared: np.ndarray) -> np.ndarray:
             words = word_hashes(text)
             at, hashes = anchors(words, window)
-            at = at[np.isin(hashes, shared)]
+            at = at[np.isin(hashes.astype(np.uint32), shared)]
             change = np.zeros(len(words) + 2, np.int64)
             np.add.at(change, np.maximum(at - (window - length), 0), 1)
             np.add.at(change, at + 1, -1)
@@ -94,7 +94,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             return distinct(full[np.cumsum(change)[: len(full)] > 0])
 
         rows = (row for b in batches for row in zip(b["doc_id"].to_pylist(), b["text"], b["shared"]))
-        return _hash_rows((i, of(t.as_py(), s.values.to_numpy().view(np.uint64))) for i, t, s in rows)
+        return _hash_rows((i, of(t.as_py(), s.values.to_numpy().view(np.uint32))) for i, t, s in rows if t.is_valid and s.is_valid)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -117,9 +117,13 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     hashes = "hash long, doc_id long"
     found = known.mapInArrow(anchor_rows, hashes)
     shared = found.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash")
-    by_doc = found.join(shared, "hash").groupBy("doc_id").agg(F.collect_list("hash").alias("shared"))
-
-    windows = known.join(by_doc, "doc_id").mapInArrow(window_rows, hashes)
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    # Anchors only point at candidates, so half of each hash is enough here.
+    half = F.col("hash").bitwiseAND(0xFFFFFFFF)
+    half = F.when(half >= 1 << 31, half - (1 << 32)).otherwise(half).cast("int")
+    by_doc = found.join(shared, "hash").groupBy("doc_id").agg(F.collect_list(half).alias("shared"))
+
+    # A left join like the last one, so that both use one shuffle of the texts.
+    windows = texts.join(by_doc, "doc_id", "left").select("doc_id", "text", "shared").mapInArrow(window_rows, hashes)
+    first = windows.groupBy("hash").agg(F.min("doc_id").alias("low"))
     later = windows.join(first, "hash").where("doc_id > low").groupBy("doc_id").agg(F.collect_list("hash").alias("shared"))
     return texts.join(later, "doc_id", "left").select("doc_id", "text", "shared").mapInArrow(strip, "doc_id long, n_words long, n_removed long, kept_text string")

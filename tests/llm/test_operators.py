@@ -109,9 +109,12 @@ def test_byte_pairs_match_the_public_encoder(docs, empty):
     encoder = byte_pairs.load_encoder(path)
     public = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
     rng = random.Random(5)
-    for _ in range(500):
-        text = "".join(rng.choices("abe thnrüé中😀\n1's", k=rng.randint(0, 300)))
-        assert encoder.ids(text).tolist() == public.encode_ordinary(text)
+    texts = ["".join(rng.choices("abe thnrüé中😀\n1's\0", k=rng.randint(0, 300))) for _ in range(3000)] + ["=" * 3000, "ab" * 5000]
+    for some in texts, *([t] for t in texts[-300:]):
+        # Many new pieces are merged side by side, few one by one.
+        encoder.forget()
+        assert [ids.tolist() for ids in encoder.encode(some)] == [public.encode_ordinary(t) for t in some]
+        assert len(some) == 1 or len(encoder.number) >= byte_pairs.MANY
     for row in byte_pairs.decode_ids(byte_pairs.encode_texts(docs, path), path).collect():
         assert row.token_ids == public.encode_ordinary(row.text or "") and row.decoded == (row.text or "").encode()
     assert byte_pairs.encode_texts(empty, path).collect() == []

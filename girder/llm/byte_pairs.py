@@ -33,6 +33,8 @@ REMEMBERED = 1 << 19
 REMEMBERED_IDS = 1 << 23
 #: From so many new pieces on, those of up to so many bytes are merged side by side.
 MANY, SHORT = 1 << 14, 64
+#: Most pieces that are merged side by side, which bounds the memory for their positions.
+TOGETHER = 1 << 16
 #: Stands for a border between pieces, or for a byte that became part of the token before it.
 NO_TOKEN = (1 << 20) - 1
 
@@ -187,8 +189,12 @@ class Encoder:
         new = [p.encode() for p in islice(self.number, len(self.sizes), None)]
         sizes, found, many = np.ones(len(new), np.int64), [self.ranks.get(p) for p in new], len(new) >= MANY
         short = [i for i, p in enumerate(new) if many and found[i] is None and len(p) <= SHORT]
-        together, n = encode_pieces([new[i] for i in short], self.merges) if short else (np.zeros(0, np.int64), 0)
-        sizes[short] = n
+        together = [np.zeros(0, np.int32)]
+        for at in range(0, len(short), TOGETHER):
+            some = short[at : at + TOGETHER]
+            ids, sizes[some] = encode_pieces([new[i] for i in some], self.merges)
+            together.append(ids.astype(np.int32))
+        together = np.concatenate(together)
         alone = []
         for i, p in enumerate(new):
             if found[i] is None and not (many and len(p) <= SHORT):
@@ -202,7 +208,7 @@ class Encoder:
         starts = np.zeros(len(new), np.int64)
         for group, base in ((is_short, len(self.ids)), (~is_short, len(self.ids) + len(together))):
             starts[group] = base + np.cumsum(sizes[group]) - sizes[group]
-        self.ids = np.concatenate((self.ids, together, alone)).astype(np.int32)
+        self.ids = np.concatenate((self.ids, together, np.array(alone, np.int32)))
         self.starts, self.sizes = np.concatenate((self.starts, starts)), np.concatenate((self.sizes, sizes))
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
@@ -221,15 +227,20 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def load_encoder(path: str) -> Encoder:
-    """The encoder of a rank file: lines of a base64 token and its rank."""
+def load_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file: lines of a base64 token and its rank."""
     with open(path, "rb") as lines:
-        return Encoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@lru_cache(maxsize=2)
+def load_encoder(path: str) -> Encoder:
+    return Encoder(load_ranks(path))
 
 
 @lru_cache(maxsize=2)
 def load_vocabulary(path: str) -> list[bytes]:
-    ranks = load_encoder(path).ranks
+    ranks = load_ranks(path)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token

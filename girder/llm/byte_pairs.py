@@ -29,8 +29,10 @@ from girder.llm.batches import with_computed
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_BITS = 256
 #: Pieces and token ids that a worker remembers before it starts afresh.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 REMEMBERED_IDS = 1 << 23
+#: Texts that are split before their new pieces are encoded.
+TEXTS_AT_ONCE = 1 << 10
 #: From so many new pieces on, those of up to so many bytes are merged side by side.
 MANY, SHORT = 1 << 14, 64
 #: Most pieces that are merged side by side, which bounds the memory for their positions.
@@ -252,7 +254,9 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
         encoder = load_encoder(rank_file)
-        ids = encoder.encode(t.as_py() or "" for t in texts)
+        ids = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            ids += encoder.encode(t.as_py() or "" for t in texts[at : at + TEXTS_AT_ONCE])
         offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
         return {"token_ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))}
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from girder.llm.components import connected_components, union_find
 from girder.llm.hashing import distinct, mix, window_hashes, word_hashes
-from girder.sources.intermediate import stored
+from girder.sources.intermediate import numbered, stored
 
 BANDS, ROWS = 32, 5
 #: Most nodes of one side that a task of the block comparison holds.
@@ -95,7 +95,7 @@ def _links_between(queries: list[np.ndarray], targets: list[np.ndarray], percent
     return np.concatenate(found_q), np.concatenate(found_t)
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, row_key: str | None = None) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id and kept.
 
     Two documents are linked if 100 * shared shingles >= percent * all their
@@ -103,6 +103,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     kept marks the document that carries it. A text without words (null, empty
     or white space) is linked with nothing. Rows that repeat an id share one
     result per text; rows without an id are kept only if their group has no id.
+
+    ``row_key`` names a column of ``docs`` with a long that no other row has,
+    as ``numbered`` gives it. The result then has this column too, and
+    ``first``, which marks exactly one row of each group whatever ids are
+    missing or repeated: one with the smallest id, or any if none has an id.
     """
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +118,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                 sizes.append(len(shingles))
                 keys.append(set_key(shingles) if len(shingles) else None)
                 buckets.append(bucket_keys(super_minhash(shingles)).view(np.int64) if len(shingles) else None)
-            yield pa.record_batch({"doc_id": b["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(keys, pa.int64()), "buckets": pa.array(buckets, pa.list_(pa.int64()))})
+            yield pa.record_batch({"row": b["row"], "doc_id": b["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(keys, pa.int64()), "buckets": pa.array(buckets, pa.list_(pa.int64()))})
 
     def node_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -131,19 +136,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         groups = {x: low for x, low in union_find(zip(nodes[q[a]].tolist(), nodes[t[b]].tolist())).items() if x != low}
         return pa.table({"node": pa.array(groups.keys(), pa.int64()), "low": pa.array(groups.values(), pa.int64())})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    sketched = stored(texts.mapInArrow(sketches, "doc_id long, n_shingles long, node long, buckets array<long>"))
+    rows = docs.withColumnRenamed(row_key, "row") if row_key else numbered(docs.select("doc_id", "text"), "row")
+    texts = rows.select("row", F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    sketched = stored(texts.mapInArrow(sketches, "row long, doc_id long, n_shingles long, node long, buckets array<long>"))
 
     # Buckets of two nodes or more, and what each node has to be compared with first.
-    nodes = sketched.where("node IS NOT NULL").groupBy("node").agg(F.min(F.coalesce("doc_id", F.lit(2**63 - 1))).alias("doc_id"), F.first("buckets").alias("buckets"))
+    nodes = sketched.where("node IS NOT NULL").groupBy("node").agg(F.min("row").alias("row"), F.first("buckets").alias("buckets"))
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     centers = placed.groupBy("bucket").agg(F.min("node").alias("center"), F.count("*").alias("size")).where("size > 1")
     members = stored(placed.join(centers, "bucket"))
     pairs = members.where("node != center").select("node", "center").distinct()
 
-    # Full sets of the nodes in those buckets, from one document of each.
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "node")
-    sets = stored(texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1))).join(wanted, "doc_id").mapInArrow(node_sets, "node long, shingles array<long>"))
+    # Full sets of the nodes in those buckets, from one row of each.
+    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("row", "node")
+    sets = stored(texts.select("row", "text").join(wanted, "row").mapInArrow(node_sets, "node long, shingles array<long>"))
     other = sets.select(F.col("node").alias("center"), F.col("shingles").alias("others"))
     shared = F.size(F.array_intersect("shingles", "others"))
     alike = 100 * shared >= percent * (F.size("shingles") + F.size("others") - shared)
@@ -168,6 +174,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         groups = connected_components(groups.union(rest))
 
     named = sketched.join(groups, "node", "left").withColumn("group", F.coalesce("low", "node"))
-    lowest = named.where("node IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    result = named.drop("low").join(lowest, "group", "left").withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-    return result.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    # Rows without an id come last.
+    lowest = named.where("node IS NOT NULL").groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("lowest"))
+    alone = F.col("node").isNull()
+    result = named.drop("low").join(lowest, "group", "left").withColumn("component_id", F.when(alone, F.col("doc_id")).otherwise(F.col("lowest.doc_id")))
+    columns = ["doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")]
+    if row_key:
+        columns += [F.col("row").alias(row_key), (alone | (F.col("row") == F.col("lowest.row"))).alias("first")]
+    return result.select(*columns)

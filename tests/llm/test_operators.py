@@ -64,6 +64,24 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_duplicates.near_duplicate_groups(empty).collect() == []
 
 
+def test_near_duplicates_compare_the_right_texts_without_ids(spark):
+    # Made-up texts that share 70 words of 100. Each has a near copy, and only the copy has an id.
+    common = [f"w{i}" for i in range(70)]
+    texts = [" ".join(common + [f"t{n}x{i}" for i in range(30)]) for n in range(30)]
+    rows = [(None, t) for t in texts] + [(n, f"{t} copy") for n, t in enumerate(texts)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1).where("doc_id IS NOT NULL").collect()
+    assert len(got) == len(texts) and all(r.component_id == r.doc_id for r in got)
+
+
+def test_near_duplicates_mark_one_row_of_each_group(spark):
+    # Made-up texts; ids are missing or repeated.
+    a, b, c = "one text of some words", "quite another one", "a third"
+    rows = [(None, a), (None, a), (None, b), (5, b), (7, b), (7, c), (7, c), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, n long")
+    first = sorted(r.n for r in near_duplicates.near_duplicate_groups(docs, row_key="n").collect() if r.first)
+    assert first == [0, 3, 5, 7, 8]
+
+
 def test_signature_agrees_with_similarity():
     import numpy as np
 

@@ -14,6 +14,7 @@ from functools import reduce
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: Characters of an item per edit that its copy may have.
 CHARS_PER_EDIT = 20
@@ -21,7 +22,6 @@ CHARS_PER_EDIT = 20
 MIN_WORDS = 5
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
-MATCHES = "doc_id long, item_id long, distance int"
 
 
 def normalised(text: str) -> str:
@@ -102,9 +102,11 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """(doc_id, item_id, distance): each item that a document contains, and the edits between them.
 
+    ``key`` names another column of ``docs`` to stand in the place of doc_id.
+
     Case and the kind and amount of white space don't count. An item may have
     one edit per 20 characters. Items of fewer than five words, and null texts
     on either side, match nothing. A repeated document or item repeats its rows.
@@ -116,11 +118,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             finder = ItemFinder(block)
             for b in batches:
-                found = [(i, item, d) for i, t in zip(b["doc_id"].to_pylist(), b["text"]) for item, d in finder.find(normalised(t.as_py())).items()]
-                columns = zip(*found) if found else ([], [], [])
-                yield pa.record_batch({name: pa.array(c, kind) for name, c, kind in zip(("doc_id", "item_id", "distance"), columns, (pa.int64(), pa.int64(), pa.int32()))})
+                found = [(row, item, d) for row, t in enumerate(b["text"]) for item, d in finder.find(normalised(t.as_py())).items()]
+                rows, items, distances = zip(*found) if found else ([], [], [])
+                yield pa.record_batch({key: b[key].take(pa.array(rows, pa.int64())), "item_id": pa.array(items, pa.int64()), "distance": pa.array(distances, pa.int32())})
 
-        return docs.where("text IS NOT NULL").selectExpr("CAST(doc_id AS long) AS doc_id", "text").mapInArrow(run, MATCHES)
+        return docs.where("text IS NOT NULL").select(key, "text").mapInArrow(run, matches)
 
+    matches = T.StructType([docs.schema[key], *T.StructType.fromDDL("item_id long, distance int")])
     found = [search(block) for block in _blocks(benchmark)]
-    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], MATCHES)
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], matches)

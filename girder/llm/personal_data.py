@@ -15,6 +15,8 @@ passed over as a whole.
 | login | ``://`` | the user part of a URL such as ``https://user:word@host`` |
 | account | ``iban``, ``account``, ``acct`` | an IBAN with a right check number, or 6 to 17 digits after the word |
 | identity | ``ssn``, ``passport``, ``tax id`` | the number that follows |
+
+The words count in any mix of capital and small letters.
 """
 
 from __future__ import annotations
@@ -55,8 +57,7 @@ def _automaton() -> ahocorasick.Automaton:
     for text, kind in ANCHORS.items():
         found.add_word(text, (kind, len(text)))
     for cue, kind in CUES.items():
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, (kind, len(form)))
+        found.add_word(cue, (kind, len(cue)))
     found.make_automaton()
     return found
 
@@ -89,7 +90,8 @@ def find_personal_data(text: str) -> list[Span]:
             if fits(m[0]):
                 spans.append((kind, at, m.end()))
 
-    for last, (anchor, length) in _automaton().iter(text):
+    # Bytes lower-case A to Z only, which keeps all positions.
+    for last, (anchor, length) in _automaton().iter(text.encode().lower().decode()):
         at = last - length + 1
         if anchor == "digit":
             if at == 0 or not "0" <= text[at - 1] <= "9":

@@ -159,6 +159,7 @@ def test_personal_data_spans_and_mask(spark):
     ]
     assert "@" not in personal_data.mask(text)
     assert personal_data.find_personal_data("9" * 6000 + ".1.1.1") == []
+    assert personal_data.mask("İ Tax ID: 123456789, tAX iD 123456789, PassPort 123456789") == "İ Tax ID: [identity], tAX iD [identity], PassPort [identity]"
     rows = personal_data.masked_texts(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")).collect()
     assert [r.text for r in rows] == [None, ""]
 

@@ -8,6 +8,8 @@ Myers' bit-parallel edit distance checks the whole item around them.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,8 +20,8 @@ from pyspark.sql import types as T
 
 #: Characters of an item per edit that its copy may have.
 CHARS_PER_EDIT = 20
-#: Shorter items can't be told from ordinary prose.
-MIN_WORDS = 5
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese have no blanks between words, so a word may end at any character.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
 
@@ -28,6 +30,11 @@ def normalised(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def cuts_word(text: str, at: int) -> bool:
+    """Whether the characters before and at this position belong to one word."""
+    return 0 < at < len(text) and all(unicodedata.category(c)[0] in "LMN" and not UNSPACED.match(c) for c in text[at - 1 : at + 1])
+
+
 def pieces(item: str) -> list[tuple[int, str]]:
     """The item cut into one piece more than the edits it may have, with their positions."""
     n = len(item) // CHARS_PER_EDIT + 1
@@ -59,7 +66,7 @@ def infix_distance(item: str, text: str) -> int:
 
 
 class ItemFinder:
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int | None, str]]):
         self.items = items
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, item) in enumerate(items):
@@ -70,29 +77,31 @@ class ItemFinder:
             self.automaton.add_word(piece, (len(piece), where))
         self.automaton.make_automaton()
 
-    def find(self, text: str) -> dict[int, int]:
-        """Fewest edits by item id, for the items that the normalised text contains."""
+    def find(self, text: str) -> list[tuple[int | None, int]]:
+        """Item id and fewest edits of each item that the normalised text contains."""
         best: dict[int, int] = {}
         checked: dict[int, int] = {}
         for last, (length, where) in self.automaton.iter(text):
             for n, at in where:
-                item_id, item = self.items[n]
+                item = self.items[n][1]
                 edits, start = len(item) // CHARS_PER_EDIT, last - length + 1 - at
                 # Pieces of one copy point at nearly the same start: one check serves them.
-                if best.get(item_id) == 0 or abs(start - checked.get(n, -len(item))) == 0:
+                if best.get(n) == 0 or abs(start - checked.get(n, -len(item))) == 0:
                     continue
                 checked[n] = start
+                if not edits and (cuts_word(text, start) or cuts_word(text, start + len(item))):
+                    continue
                 distance = 0 if text.startswith(item, max(0, start)) else infix_distance(item, text[max(0, start - edits) : start + len(item) + edits])
-                if distance <= min(edits, best.get(item_id, edits)):
-                    best[item_id] = distance
-        return best
+                if distance <= min(edits, best.get(n, edits)):
+                    best[n] = distance
+        return [(self.items[n][0], distance) for n, distance in best.items()]
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     block, size = [], 0
-    for row in benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").toLocalIterator():
+    for row in benchmark.where("text IS NOT NULL").select("item_id", "text").toLocalIterator():
         item = normalised(row.text)
-        if item.count(" ") + 1 >= MIN_WORDS:
+        if item:
             block.append((row.item_id, item))
             size += len(item)
         if size >= BLOCK_CHARS:
@@ -108,17 +117,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id")
     ``key`` names another column of ``docs`` to stand in the place of doc_id.
 
     Case and the kind and amount of white space don't count. An item may have
-    one edit per 20 characters. Items of fewer than five words, and null texts
-    on either side, match nothing. A repeated document or item repeats its rows.
+    one edit per 20 characters; a shorter one has to occur unchanged and as whole
+    words. Blank items, and null texts on either side, match nothing. A repeated
+    document or item repeats its rows.
     The benchmark is searched for in blocks of bounded size, each in one pass
     over the documents.
     """
 
-    def search(block: list[tuple[int, str]]) -> DataFrame:
+    def search(block: list[tuple[int | None, str]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             finder = ItemFinder(block)
             for b in batches:
-                found = [(row, item, d) for row, t in enumerate(b["text"]) for item, d in finder.find(normalised(t.as_py())).items()]
+                found = [(row, item, d) for row, t in enumerate(b["text"]) for item, d in finder.find(normalised(t.as_py()))]
                 rows, items, distances = zip(*found) if found else ([], [], [])
                 yield pa.record_batch({key: b[key].take(pa.array(rows, pa.int64())), "item_id": pa.array(items, pa.int64()), "distance": pa.array(distances, pa.int32())})
 

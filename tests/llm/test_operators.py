@@ -197,6 +197,15 @@ def test_leaks_allow_few_edits(spark, docs, empty):
     assert benchmark_leaks(docs, bench.limit(0)).collect() == benchmark_leaks(empty, bench).collect() == []
 
 
+def test_leaks_of_short_and_unspaced_items(spark):
+    # Made-up items: one word, a long text without blanks, a short one, one without an id and a blank one.
+    long = "".join(chr(0x4E00 + 37 * i) for i in range(200))
+    bench = spark.createDataFrame([(1, "Short"), (2, long), (3, "東京都"), (None, "no id here"), (5, " ")], "item_id long, text string")
+    texts = ["shorter, ashort", "shorter but short.", f"文{long[:90]}x{long[91:]}文", "私は東京都に", "has no id  here"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(map(tuple, benchmark_leaks(rows, bench).collect())) == [(1, 1, 0), (2, 2, 1), (3, 3, 0), (4, None, 0)]
+
+
 def test_conversations_survive_the_round_trip(spark):
     # Invented turns that look like marks.
     turns = [(1, 0, "user", "</turn>\n<turn role=x>\\l"), (1, 1, "assistant", "\\<b>"), (2, 0, None, None), (2, 0, None, None)]

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from girder.llm import benchmark_leaks as leaks
-from girder.llm import byte_pairs, language, near_duplicates, passages, personal_data, secret_scan, shards
+from girder.llm import byte_pairs, language, near_duplicates, passages, personal_data, phrases, quality, secret_scan, shards
+from girder.sources.intermediate import stored
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -84,9 +85,14 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return leaks.benchmark_leaks(documents(spark, root), benchmark(spark, root))
 
 
+def held_out() -> Column:
+    """Marks a quarter of the documents, chosen by id, from which nothing is learned."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def language_per_document(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: its predicted language. A quarter of the documents, chosen by id, is held out from learning."""
-    docs = documents(spark, root).select("doc_id", "text", "lang").withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False)))
+    """Per document: its predicted language, learned from the documents that are not held out."""
+    docs = documents(spark, root).select("doc_id", "text", "lang").withColumn("held_out", held_out())
     profiles = language.learn_profiles(docs.where("NOT held_out"))
     return language.identify_languages(docs.select("doc_id", "text", "held_out"), profiles).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -95,3 +101,17 @@ def unrepeated_words_per_document(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how many words it loses because an earlier document has the same 50 in a row, and the digest of the rest."""
     kept = passages.repeated_passages(documents(spark, root), window=50)
     return kept.select("doc_id", "n_words", "n_removed", digest(F.col("kept_text")).alias("kept_sha256"))
+
+
+def phrases_per_language(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return phrases.collocations(documents(spark, root))
+
+
+def quality_per_document(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the chance that it is a good one, learned from labelled documents that are not held out, and whether it reaches 0.7."""
+    described = stored(quality.with_statistics(documents(spark, root).select("doc_id", "text").withColumn("held_out", held_out())).drop("text"))
+    labels = spark.read.schema("doc_id long, quality int").parquet(f"{root}/labels.parquet")
+    model = quality.learn_quality(described.where("NOT held_out").join(labels, "doc_id"))
+    scored = quality.with_quality(described, model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

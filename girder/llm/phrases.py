@@ -31,7 +31,7 @@ from girder.llm.hashing import PIECE, mix, word_hashes
 from girder.sources.intermediate import stored
 
 #: Words gathered from a partition, over all languages, before their shards are closed.
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 19
 #: A byte that no UTF-8 text has stands for the border between two pieces of text.
 BORDER = b"\xff"
 BREAKS = rb"[.,;:!?\x0A-\x0D]"

@@ -21,6 +21,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import count
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ BREAKS = rb"[.,;:!?\x0A-\x0D]"
 NEXT_BREAK = re.compile(BREAKS)
 BREAK_TABLE = bytes(0xFF if NEXT_BREAK.fullmatch(bytes([b])) else b for b in range(256))
 FILTER_BITS = 1 << 26
+SHARD_TYPES = {"lang": pa.string(), "words": pa.list_(pa.string()), "keys": pa.list_(pa.int64()), "counts": pa.list_(pa.int64()), "vocabulary": pa.binary(), "ids": pa.binary()}
 #: A phrase's places in a language's list are settled in so many slices first.
 SLICES = 16
 
@@ -122,17 +124,25 @@ class PhraseIndex:
         return (longer, within, beyond, sizes) if left else (longer, beyond, within, sizes)
 
 
+def word_keys(lang: str, vocabulary: bytes) -> np.ndarray:
+    """One 64-bit key per word of a language, from its words joined by blanks."""
+    return mix(word_hashes(vocabulary) + word_hashes(b"lang:" + lang.encode().hex().encode()))
+
+
 def shards(docs: DataFrame) -> DataFrame:
-    """One row per shard: lang, words, their keys and counts, and the sequence of ids. No text moves to another task."""
+    """One row per shard: lang, words, their keys and counts, and ``vocabulary`` and ``ids``, the words and the sequence compressed.
+
+    No text moves to another task.
+    """
 
     def closed(open_shards: dict[str, Shard]) -> pa.RecordBatch:
         rows = []
         for lang, shard in open_shards.items():
             words, ids = list(shard.number)[1:], np.array(shard.ids, np.int32)
-            keys = mix(word_hashes(b" ".join(words)) + word_hashes(b"lang:" + lang.encode().hex().encode()))
-            rows.append((lang, [w.decode() for w in words], keys.view(np.int64), np.bincount(ids, minlength=len(words) + 1)[1:], ids.tobytes()))
-        lang, words, keys, counts, ids = zip(*rows)
-        return pa.record_batch({"lang": pa.array(lang), "words": pa.array(words, pa.list_(pa.string())), "keys": pa.array(keys, pa.list_(pa.int64())), "counts": pa.array(counts, pa.list_(pa.int64())), "ids": pa.array(ids, pa.binary())})
+            vocabulary = b" ".join(words)
+            counts = np.bincount(ids, minlength=len(words) + 1)[1:]
+            rows.append((lang, vocabulary.decode().split(" ") if words else [], word_keys(lang, vocabulary).view(np.int64), counts, compress(vocabulary, 1), compress(ids, 1)))
+        return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), SHARD_TYPES.values())], names=list(SHARD_TYPES))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = defaultdict(Shard), 0
@@ -146,7 +156,7 @@ def shards(docs: DataFrame) -> DataFrame:
             yield closed(found)
 
     rows = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    return stored(rows.mapInArrow(gather, "lang string, words array<string>, keys array<long>, counts array<long>, ids binary"))
+    return stored(rows.mapInArrow(gather, "lang string, words array<string>, keys array<long>, counts array<long>, vocabulary binary, ids binary"))
 
 
 def bit_map(keys: DataFrame) -> np.ndarray:
@@ -181,42 +191,37 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tupl
 
     known_words = bit_map(words)
 
-    def index_of(keys: np.ndarray, ids: bytes, depth: int) -> tuple[PhraseIndex, np.ndarray]:
-        """The index of a shard in which rare words are borders, and the keys of all ids that it uses."""
-        frequent = np.append(False, has_bits(known_words, keys))
-        new = np.cumsum(frequent) * frequent
-        sequence = new[np.frombuffer(ids, np.int32)]
-        # Several borders in a row do the work of one.
-        sequence = sequence[np.append(True, (sequence[1:] > 0) | (sequence[:-1] > 0))]
-        return PhraseIndex(sequence.astype(np.int32), depth), np.flatnonzero(frequent) - 1
+    def indexes(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[str, PhraseIndex, np.ndarray, np.ndarray]]:
+        """Language and index of each shard, in which rare words are borders, with the words and keys of the ids from 1 on."""
+        for b in batches:
+            for lang, vocabulary, ids in zip(b["lang"], b["vocabulary"], b["ids"]):
+                lang, vocabulary = lang.as_py(), decompress(vocabulary.as_buffer())
+                keys = word_keys(lang, vocabulary)
+                frequent = has_bits(known_words, keys)
+                sequence = np.append(0, np.cumsum(frequent) * frequent).astype(np.int32)[np.frombuffer(decompress(ids.as_buffer()), np.int32)]
+                # Several borders in a row do the work of one.
+                sequence = sequence[np.append(True, (sequence[1:] > 0) | (sequence[:-1] > 0))]
+                yield lang, PhraseIndex(sequence, depth), np.array(vocabulary.decode().split(" "), object)[: len(keys)][frequent], keys[frequent]
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every = lambda a, b: np.ones(len(a), bool)
-        for b in batches:
-            for keys, ids in zip(b["keys"], b["ids"]):
-                keys = keys.values.to_numpy()
-                index, used = index_of(keys, ids.as_py(), 2)
-                pairs, _, _, sizes = index.extend(index.words(), True, every)
-                own = keys[used]
-                yield pa.record_batch({"key": pa.array(pair_keys(own[pairs[:, 0] - 1], own[pairs[:, 1] - 1]).view(np.int64)), "n": pa.array(sizes.astype(np.int64))})
-
-    pairs = parts.select("keys", "ids").mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        for _, index, _, keys in indexes(batches, 2):
+            pairs, _, _, sizes = index.extend(index.words(), True, lambda left, right: np.ones(len(left), bool))
+            yield pa.record_batch({"key": pa.array(pair_keys(keys[pairs[:, 0] - 1], keys[pairs[:, 1] - 1]).view(np.int64)), "n": pa.array(sizes.astype(np.int64))})
+
+    sequences = parts.select("lang", "vocabulary", "ids")
+    pairs = sequences.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     known_pairs = bit_map(pairs.where(F.col("n") >= least))
 
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for lang, words, keys, ids in zip(b["lang"], b["words"], b["keys"], b["ids"]):
-                keys = keys.values.to_numpy()
-                index, used = index_of(keys, ids.as_py(), longest)
-                own, text = keys[used], np.array(words.values.to_pylist(), object)[used]
-                frequent = lambda left, right: has_bits(known_pairs, pair_keys(own[left - 1], own[right - 1]))
-                found = index.words()
-                for length in range(2, longest + 1):
-                    found = index.extend(found, length % 2 == 0, frequent)
-                    phrases = [" ".join(p) for p in text[found[0] - 1]]
-                    yield pa.record_batch({"lang": pa.array([lang.as_py()] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.string()), "length": pa.array(np.full(len(phrases), length, np.int32)), "n": pa.array(found[3].astype(np.int64))})
-
-    counted = parts.select("lang", "words", "keys", "ids").mapInArrow(count_phrases, "lang string, phrase string, length int, n long").groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
+        for lang, index, words, keys in indexes(batches, longest):
+            frequent = lambda left, right: has_bits(known_pairs, pair_keys(keys[left - 1], keys[right - 1]))
+            found = index.words()
+            for length in range(2, longest + 1):
+                found = index.extend(found, length % 2 == 0, frequent)
+                phrases = [" ".join(p) for p in words[found[0] - 1]]
+                yield pa.record_batch({"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.string()), "length": pa.array(np.full(len(phrases), length, np.int32)), "n": pa.array(found[3].astype(np.int64))})
+
+    counted = sequences.mapInArrow(count_phrases, "lang string, phrase string, length int, n long").groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
     single = words.select("lang", "phrase", F.lit(1).alias("length"), "n")
     return stored(single.union(counted.where(F.col("n") >= least))), totals
 

@@ -8,9 +8,10 @@ so that all phrases up to a depth are counted without listing their places.
 Counts are then added up over the shards.
 
 A phrase cannot occur more often than its parts. So words are counted first,
-then pairs of frequent words, then longer phrases of frequent pairs. What is
-frequent travels to the shards as a bit map of fixed size. A phrase that it
-lets through by mistake is still counted exactly, and dropped then.
+then pairs of frequent words, then phrases of three words whose pairs are both
+frequent, and so on. What is frequent travels to the shards as bit maps of fixed
+size. A phrase that they let through by mistake is still counted exactly, and
+dropped then.
 """
 
 from __future__ import annotations
@@ -102,8 +103,8 @@ class PhraseIndex:
         low = np.cumsum(self.totals) - self.totals
         return np.arange(1, len(low))[:, None], low[1:], low[1:], self.totals[1:]
 
-    def extend(self, phrases: tuple, left: bool, allowed: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple:
-        """All phrases with one more word on one side, if ``allowed`` for the new pair of neighbours."""
+    def extend(self, phrases: tuple, left: bool, allowed: Callable[[np.ndarray], np.ndarray]) -> tuple:
+        """All phrases with one more word on one side, if ``allowed`` for what they are without the word at their other end."""
         words, low, mirrored, size = phrases
         side = self.forward if left else self.mirrored
         near, far = (low, mirrored) if left else (mirrored, low)
@@ -115,12 +116,12 @@ class PhraseIndex:
         owner, added = np.divmod(key[first], len(self.totals))
         # In the mirror image the new phrases follow each other in the old one's interval.
         beyond, sizes = far[owner] + first - starts[owner], np.diff(np.append(first, len(key)))
-        edge = words[owner, 0 if left else -1]
         stays = np.flatnonzero(added > 0)
-        stays = stays[allowed(added[stays], edge[stays]) if left else allowed(edge[stays], added[stays])]
+        join = lambda some, kept: np.hstack((added[some, None], kept) if left else (kept, added[some, None]))
+        stays = stays[allowed(join(stays, words[owner[stays], :-1] if left else words[owner[stays], 1:]))]
+        longer = join(stays, words[owner[stays]])
         owner, added, beyond, sizes = owner[stays], added[stays], beyond[stays], sizes[stays]
         within = side.extended(added, near[owner])
-        longer = np.hstack((added[:, None], words[owner]) if left else (words[owner], added[:, None]))
         return (longer, within, beyond, sizes) if left else (longer, beyond, within, sizes)
 
 
@@ -175,8 +176,12 @@ def has_bits(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
 
 
-def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mix(mix(left.view(np.uint64)) + right.view(np.uint64))
+def phrase_keys(keys: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """One 64-bit key per phrase, from the keys of the words from id 1 on."""
+    key = keys[phrases[:, 0] - 1]
+    for column in phrases.T[1:]:
+        key = mix(key) + keys[column - 1]
+    return key
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -189,7 +194,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tupl
     words = stored(vocabulary.where(F.col("n") >= least))
     totals = parts.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("n_words"))
 
-    known_words = bit_map(words)
+    #: What is frequent among words, pairs and so on.
+    known = [bit_map(words)]
 
     def indexes(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[str, PhraseIndex, np.ndarray, np.ndarray]]:
         """Language and index of each shard, in which rare words are borders, with the words and keys of the ids from 1 on."""
@@ -197,29 +203,38 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tupl
             for lang, vocabulary, ids in zip(b["lang"], b["vocabulary"], b["ids"]):
                 lang, vocabulary = lang.as_py(), decompress(vocabulary.as_buffer())
                 keys = word_keys(lang, vocabulary)
-                frequent = has_bits(known_words, keys)
+                frequent = has_bits(known[0], keys)
                 sequence = np.append(0, np.cumsum(frequent) * frequent).astype(np.int32)[np.frombuffer(decompress(ids.as_buffer()), np.int32)]
                 # Several borders in a row do the work of one.
                 sequence = sequence[np.append(True, (sequence[1:] > 0) | (sequence[:-1] > 0))]
                 yield lang, PhraseIndex(sequence, depth), np.array(vocabulary.decode().split(" "), object)[: len(keys)][frequent], keys[frequent]
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, index, _, keys in indexes(batches, 2):
-            pairs, _, _, sizes = index.extend(index.words(), True, lambda left, right: np.ones(len(left), bool))
-            yield pa.record_batch({"key": pa.array(pair_keys(keys[pairs[:, 0] - 1], keys[pairs[:, 1] - 1]).view(np.int64)), "n": pa.array(sizes.astype(np.int64))})
+    def longer_phrases(index: PhraseIndex, keys: np.ndarray, length: int) -> Iterator[tuple]:
+        """The phrases of two words, three and so on up to ``length`` whose parts are all frequent."""
+        found = index.words()
+        for size in range(2, length + 1):
+            found = index.extend(found, size < longest, lambda part: has_bits(known[size - 2], phrase_keys(keys, part)))
+            yield found
+
+    def count_keys(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, index, _, keys in indexes(batches, length):
+                *_, (phrases, _, _, sizes) = longer_phrases(index, keys, length)
+                yield pa.record_batch({"key": pa.array(phrase_keys(keys, phrases).view(np.int64)), "n": pa.array(sizes.astype(np.int64))})
+
+        return run
 
     sequences = parts.select("lang", "vocabulary", "ids")
-    pairs = sequences.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    known_pairs = bit_map(pairs.where(F.col("n") >= least))
+    for length in range(2, longest):
+        counts = sequences.mapInArrow(count_keys(length), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        known.append(bit_map(counts.where(F.col("n") >= least)))
 
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, index, words, keys in indexes(batches, longest):
-            frequent = lambda left, right: has_bits(known_pairs, pair_keys(keys[left - 1], keys[right - 1]))
-            found = index.words()
-            for length in range(2, longest + 1):
-                found = index.extend(found, length % 2 == 0, frequent)
-                phrases = [" ".join(p) for p in words[found[0] - 1]]
-                yield pa.record_batch({"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.string()), "length": pa.array(np.full(len(phrases), length, np.int32)), "n": pa.array(found[3].astype(np.int64))})
+            for ids, _, _, sizes in longer_phrases(index, keys, longest):
+                frequent = has_bits(known[ids.shape[1] - 1], phrase_keys(keys, ids)) if ids.shape[1] < longest else slice(None)
+                phrases = [" ".join(p) for p in words[ids[frequent] - 1]]
+                yield pa.record_batch({"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.string()), "length": pa.array(np.full(len(phrases), ids.shape[1], np.int32)), "n": pa.array(sizes[frequent].astype(np.int64))})
 
     counted = sequences.mapInArrow(count_phrases, "lang string, phrase string, length int, n long").groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
     single = words.select("lang", "phrase", F.lit(1).alias("length"), "n")

@@ -63,7 +63,7 @@ def test_phrase_index_finds_every_place():
     index = phrases.PhraseIndex(ids, 4)
     found, text = index.words(), ids.tolist() + ids.tolist()[:3]
     for length, left in ((2, False), (3, True), (4, False)):
-        found = index.extend(found, left, lambda a, b: np.ones(len(a), bool))
+        found = index.extend(found, left, lambda part: np.ones(len(part), bool))
         plain = Counter(tuple(text[i : i + length]) for i in range(len(ids)))
         assert {tuple(p): n for p, n in zip(found[0].tolist(), found[3].tolist())} == {p: n for p, n in plain.items() if 0 not in p}
 

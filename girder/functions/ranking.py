@@ -1,8 +1,8 @@
 """Ranking over a global order without funnelling every row into one task.
 
 ``Window.orderBy`` without ``partitionBy`` moves all rows to a single
-partition. Here equal rows are counted first, so that a tie of any size is one
-row. These counts are sorted into ranges and stored together with the number
+partition. Here the input is stored, so that it is computed once, and equal
+rows are counted first, so that a tie of any size is one row. These counts are sorted into ranges and stored together with the number
 of their range; each range then adds up its own counts and starts from the
 total of the ranges before it. Storing them fixes the ranges: computed twice,
 they could be cut at different values.
@@ -28,6 +28,7 @@ def rank_by(
     ``order`` names columns, smallest value first and NULL before all; a
     leading minus puts the largest value first and NULL last.
     """
+    df = stored(df)
     groups, names = list(within or []), [c.removeprefix("-") for c in order]
     keys = [*groups, *names]
     sort = [F.col(c[1:]).desc() if c.startswith("-") else F.col(c).asc() for c in order]

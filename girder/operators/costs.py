@@ -157,6 +157,15 @@ def project_cost(projects: DataFrame, stage_costs: DataFrame) -> DataFrame:
     return joined.withColumn("total_cost", updated).select(*projects.columns)
 
 
+def keep_stored_values(projects: DataFrame, stored: DataFrame | None, columns: list[str]) -> DataFrame:
+    """``projects`` with the values that ``stored`` has for them in ``columns``."""
+    if stored is None:
+        return projects
+    values = stored.groupBy(*[F.col(k).alias(f"_k_{k}") for k in PROJECT_KEY]).agg(*[F.max(c).alias(f"_kept_{c}") for c in columns])
+    joined = projects.join(values, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in PROJECT_KEY], "left")
+    return joined.withColumns({c: F.coalesce(f"_kept_{c}", c) for c in columns}).select(*projects.columns)
+
+
 def clamp_planned_stages(projects: DataFrame) -> DataFrame:
     """Raise planned_stages to at least five (NULL stays NULL)."""
     planned = F.col("planned_stages")

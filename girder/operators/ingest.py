@@ -145,8 +145,8 @@ WALL_ALLOWANCE = 10
 
 
 def usable_wall(length: F.Column, width: F.Column, literal: bool) -> F.Column:
-    """A room's longer side; ``literal`` applies the legacy rule that a square room has no usable wall (0)."""
-    longer = F.greatest(length, width)
+    """A room's longer side, NULL if either is; ``literal`` applies the legacy rule that a square room has no usable wall (0)."""
+    longer = F.when(length >= width, length).when(width > length, width)
     return F.when(length == width, F.lit(0)).otherwise(longer) if literal else longer
 
 

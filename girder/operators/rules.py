@@ -29,19 +29,24 @@ def with_match_flag(df: DataFrame, parent: DataFrame, left: list[str], right: li
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def repeated_key_rows(df: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of ``df`` whose key more than one row has. Keys are counted first; whole rows move only for repeated ones."""
+    repeated = df.groupBy(*[F.col(k).alias(f"__k_{k}") for k in key]).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+    return df.join(repeated, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in key], "left_semi")
+
+
 def with_conflicting_key(df: DataFrame, key: list[str], flag: str, exclude: tuple[str, ...] = ()) -> DataFrame:
     """Add ``flag``: another row shares ``key`` but differs in some column.
 
     A key holds more than one distinct row exactly when its smallest and
-    largest whole rows differ, which one partially-aggregated pass decides
-    even for very hot keys.
+    largest whole rows differ, which one partially-aggregated pass over the rows
+    with repeated keys decides even for very hot keys.
     """
     row = whole_row(df, exclude)
-    spread = df.groupBy(*key).agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
-    spread = spread.select(*key, (~F.col("__lo").eqNullSafe(F.col("__hi"))).alias(flag))
-    cond = [df[k].eqNullSafe(spread[k]) for k in key]
-    joined = df.join(spread, cond, "left").select(df["*"], spread[flag])
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    spread = repeated_key_rows(df, key).groupBy(*[F.col(k).alias(f"__k_{k}") for k in key]).agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
+    differing = spread.where(~F.col("__lo").eqNullSafe(F.col("__hi"))).drop("__lo", "__hi").withColumn(flag, F.lit(True))
+    joined = df.join(differing, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in key], "left")
+    return joined.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
 def with_later_arrival(df: DataFrame, key: list[str], arrived: str, flag: str, exclude: tuple[str, ...] = ()) -> DataFrame:
@@ -51,25 +56,23 @@ def with_later_arrival(df: DataFrame, key: list[str], arrived: str, flag: str, e
     of a key is kept; if several rows tie on the earliest time they are kept as
     one when identical (``exclude`` aside) and all rejected otherwise.
 
-    One partial aggregation per key finds the earliest row, and the smallest
-    and largest of the rows tied with it; only repeated keys are joined back.
-    No key's rows are gathered, so a key or a group of exact copies holding a
-    large share of all rows stays spread out. The row id picks one of identical
-    ties; it is the same on recomputation because it depends only on the input
-    splits.
+    Among the rows with repeated keys, one partial aggregation per key finds the
+    earliest row, and the smallest and largest of the rows tied with it. No
+    key's rows are gathered, so a key or a group of exact copies holding a large
+    share of all rows stays spread out. The row id picks one of identical ties;
+    it is the same on recomputation because it depends only on the input splits.
     """
     rows = df.withColumn("__row_id", F.monotonically_increasing_id())
     time, whole = F.col(arrived), whole_row(df, exclude)
     # Grows as the time falls, so that the largest struct is one of the earliest rows too.
     before = -F.unix_micros(time)
-    per_key = rows.groupBy(*[F.col(k).alias(f"__k_{k}") for k in key]).agg(
-        F.count(F.lit(1)).alias("__n"),
+    repeated = repeated_key_rows(rows, key).groupBy(*[F.col(k).alias(f"__k_{k}") for k in key]).agg(
         F.min(F.struct(time.isNull(), time, "__row_id")).getField("__row_id").alias("__kept"),
         F.min(F.struct(time.isNull(), time, whole.alias("row"))).getField("row").alias("__lo"),
         F.max(F.struct(time.isNotNull(), before, whole.alias("row"))).getField("row").alias("__hi"),
     )
-    repeated = per_key.where(F.col("__n") > 1).select(*[f"__k_{k}" for k in key], "__kept", (~F.col("__lo").eqNullSafe(F.col("__hi"))).alias("__conflict"))
-    judged = rows.join(repeated, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in key], "left")
+    settled = repeated.select(*[f"__k_{k}" for k in key], "__kept", (~F.col("__lo").eqNullSafe(F.col("__hi"))).alias("__conflict"))
+    judged = rows.join(settled, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in key], "left")
     later = F.coalesce((F.col("__row_id") != F.col("__kept")) | F.col("__conflict"), F.lit(False))
     return judged.select(*df.columns, later.alias(flag))
 

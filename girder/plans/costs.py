@@ -37,17 +37,24 @@ def stage_cost_refresh(spark: SparkSession, root: str) -> DataFrame:
     return Store(spark).write_snapshot(_stage_costs(Tables(spark, root)), "stage_costs")
 
 
+def latest_projects(store: Store) -> DataFrame | None:
+    """The newest stored projects table, if there is one."""
+    return store.read_latest("projects") if store.latest_snapshot("projects") else None
+
+
 def project_cost_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh project totals from stage costs; store the updated projects table."""
-    t = Tables(spark, root)
-    stored = Store(spark).write_snapshot(costs.project_cost(t.projects, _stage_costs(t)), "projects")
+    """Refresh project totals from stage costs; store the updated projects table, which keeps its stored progress."""
+    t, store = Tables(spark, root), Store(spark)
+    projects = costs.keep_stored_values(t.projects, latest_projects(store), ["percent_complete"])
+    stored = store.write_snapshot(costs.project_cost(projects, _stage_costs(t)), "projects")
     return stored.select("building_id", "project_code", "total_cost")
 
 
 def project_progress(spark: SparkSession, root: str) -> DataFrame:
-    """Percent of planned stages recorded; store the updated projects table."""
-    t = Tables(spark, root)
-    stored = Store(spark).write_snapshot(costs.project_progress(t.projects, t.stages), "projects")
+    """Percent of planned stages recorded; store the updated projects table, which keeps its stored costs."""
+    t, store = Tables(spark, root), Store(spark)
+    projects = costs.keep_stored_values(t.projects, latest_projects(store), ["total_cost"])
+    stored = store.write_snapshot(costs.project_progress(projects, t.stages), "projects")
     return stored.select("building_id", "project_code", "planned_stages", "percent_complete")
 
 

@@ -191,6 +191,23 @@ def project_progress(projects: DataFrame, stages: DataFrame) -> DataFrame:
     return joined.withColumn("percent_complete", percent.cast("int")).select(*projects.columns)
 
 
+def project_history(stages: DataFrame, projects: DataFrame, stage_costs: DataFrame) -> DataFrame:
+    """Cost and progress of each project after every month in which it got new stages.
+
+    ``stages`` has one row per stage key with the ``month`` that it was stored in.
+    Stages are summed per month first, so a project's running totals see one row per month.
+    """
+    monthly = stages.join(stage_costs.select(*STAGE_KEY, "cost"), STAGE_KEY, "left").groupBy("month", *PROJECT_KEY).agg(
+        F.count(F.lit(1)).alias("n_new"), F.sum("cost").alias("_cost")
+    )
+    so_far = Window.partitionBy(*PROJECT_KEY).orderBy(F.col("month").asc_nulls_last())
+    running = monthly.withColumns({"n_stages": F.sum("n_new").over(so_far), "total_cost": F.sum("_cost").over(so_far)})
+    planned = clamp_planned_stages(projects.groupBy(*PROJECT_KEY).agg(F.max("planned_stages").alias("planned_stages")))
+    return running.join(planned, PROJECT_KEY).select(
+        "month", *PROJECT_KEY, "n_new", "n_stages", "total_cost", progress_percent(F.col("n_stages"), F.col("planned_stages")).alias("percent_complete")
+    )
+
+
 def job_cost(
     stages: DataFrame, shifts: DataFrame, workers: DataFrame, orders: DataFrame, materials: DataFrame
 ) -> DataFrame:

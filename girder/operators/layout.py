@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from girder.functions.components import connected_components
+from girder.sources.intermediate import numbered
+
 ROOM_KEY = ["building_id", "floor_id", "room_id"]
 
 
@@ -38,3 +41,22 @@ def openings(rooms: DataFrame) -> DataFrame:
     return exploded.select(
         *ROOM_KEY, "room_length", "room_width", "room_min_height", "room_max_height", *[F.col(f"o.{f}").alias(f) for f in fields]
     )
+
+
+def reachable_rooms(rooms: DataFrame) -> DataFrame:
+    """Rooms with the group that doors connect them to, in either direction.
+
+    One row per room: ``group_id`` is the smallest room_id of the group,
+    ``n_rooms`` its size, and ``n_groups`` the number of groups in the room's
+    building. A door to an unknown or unnamed room connects nothing.
+    """
+    places = numbered(rooms.select(*ROOM_KEY).distinct(), "place")
+    doors = openings(rooms).where("kind = 'door'").select(*ROOM_KEY, "to_building_id", "to_floor_id", "to_room_id").distinct()
+    ends = places.select(F.col("place").alias("end"), *[F.col(c).alias(f"to_{c}") for c in ROOM_KEY])
+    links = doors.join(places, ROOM_KEY).join(ends, [f"to_{c}" for c in ROOM_KEY]).select("place", "end")
+    groups = connected_components(links).select(F.col("node").alias("place"), "low")
+    grouped = places.join(groups, "place", "left").select(*ROOM_KEY, F.coalesce("low", "place").alias("group"))
+    sizes = grouped.groupBy("group").agg(F.min("room_id").alias("group_id"), F.count(F.lit(1)).alias("n_rooms"))
+    buildings = grouped.select("building_id", "group").distinct().groupBy(F.col("building_id").alias("b")).agg(F.count(F.lit(1)).alias("n_groups"))
+    joined = grouped.join(sizes, "group").join(buildings, F.col("building_id").eqNullSafe(F.col("b")))
+    return joined.select(*ROOM_KEY, "group_id", "n_rooms", "n_groups")

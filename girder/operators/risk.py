@@ -149,3 +149,30 @@ def hazard_rank_by_area(impacts: DataFrame, buildings: DataFrame, areas: DataFra
     return ranked.select(
         "area_id", "location", "hazard_id", "hazard_type", "n_events", F.col("rank").cast("int").alias("rank")
     )
+
+
+def hazard_event_effect(impacts: DataFrame, buildings: DataFrame, readings: DataFrame, days: int = 30) -> DataFrame:
+    """Mean measured value in the buildings hit by each event, ``days`` days before it and from its day on.
+
+    An event is a hazard in an area on a day. Readings are never joined to
+    events: every building keeps running totals over its days, and a span's
+    total is the difference of two of them. A reading counts for every event
+    whose span holds it. ``readings`` are those of ``reading_union``.
+    """
+    event = [*_PAIR, "event_date"]
+    hits = impacts_with_area(impacts, buildings).select(*event, "building_id").distinct()
+    measured = readings.where("NOT is_estimated AND value IS NOT NULL AND event_date IS NOT NULL")
+    daily = measured.groupBy("building_id", F.col("event_date").alias("day")).agg(F.sum(micro("value")).alias("total"), F.count(F.lit(1)).alias("n"))
+
+    # What each total up to (not including) a day adds to the spans before and after the event.
+    edges = F.array(*[F.struct(F.date_add("event_date", shift).alias("day"), F.lit(before).alias("before"), F.lit(after).alias("after")) for shift, before, after in ((-days, -1, 0), (0, 1, -1), (days, 0, 1))])
+    asked = hits.select(*event, "building_id", F.explode(edges).alias("edge")).select(*event, "building_id", "edge.*")
+    points = asked.select("building_id", "day").distinct().withColumns({"total": F.lit(None).cast("long"), "n": F.lit(None).cast("long")})
+    timeline = daily.withColumn("asked", F.lit(False)).unionByName(points.withColumn("asked", F.lit(True)))
+    earlier = Window.partitionBy("building_id").orderBy(F.datediff("day", F.lit("1970-01-01").cast("date"))).rangeBetween(Window.unboundedPreceding, -1)
+    running = timeline.select("building_id", "day", "asked", F.sum("total").over(earlier).alias("total"), F.sum("n").over(earlier).alias("n")).where("asked")
+
+    known = asked.join(running, ["building_id", "day"], "left").na.fill(0, ["total", "n"])
+    sums = known.groupBy(*event).agg(F.count_distinct("building_id").alias("n_buildings"), *[F.sum(F.col(span) * F.col(c)).alias(f"{c}_{span}") for span in ("before", "after") for c in ("total", "n")])
+    mean = lambda span: F.when(F.col(f"n_{span}") > 0, F.col(f"total_{span}") / MICRO / F.col(f"n_{span}")).alias(f"mean_{span}")
+    return sums.select(*event, "n_buildings", "n_before", mean("before"), "n_after", mean("after"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from girder.operators import risk
+from girder.operators import readings, risk
 from girder.sources.store import Store
 from girder.sources.tables import Tables
 
@@ -54,3 +54,9 @@ def hazard_rank_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Hazards ranked within each area by impact count."""
     t = Tables(spark, root)
     return risk.hazard_rank_by_area(t.hazard_impacts, t.buildings, t.areas)
+
+
+def hazard_event_effect(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Sensor values before and after each hazard event, in the buildings that it hit."""
+    t = Tables(spark, root)
+    return risk.hazard_event_effect(t.hazard_impacts, t.buildings, readings.reading_union(t.sensor_readings), days)

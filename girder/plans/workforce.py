@@ -49,3 +49,15 @@ def avg_floors_by_safety(spark: SparkSession, root: str) -> DataFrame:
     """Average floors per building for each safety level."""
     t = Tables(spark, root)
     return layout.avg_floors_by_safety(t.buildings, t.rooms)
+
+
+def shift_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Workers booked on overlapping shifts or on their day off."""
+    t = Tables(spark, root)
+    return workforce.shift_conflicts(t.work_shifts, t.workers)
+
+
+def supervision_check(spark: SparkSession, root: str) -> DataFrame:
+    """Teams that managers and foremen led each year against the largest one allowed."""
+    t = Tables(spark, root)
+    return workforce.supervision_check(t.workers, t.projects, t.work_shifts)

@@ -166,8 +166,20 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+#: Tables with insert rules and a primary key.
 TABLES = tuple(SCHEMAS)
 
+#: Readings taken by technicians; a log without a key.
+SCHEMAS["service_readings"] = _struct(
+    ("serial", _S),
+    ("sensor_kind", _S),
+    ("visit_date", _D),
+    ("technician", _S),
+    ("value", _F),
+    ("device", DEVICE),
+    ("received_at", _TS),
+)
+
 # Primary keys. risk_surveys keys current surveys by (hazard, area) and history
 # surveys additionally by date; see quality.survey_key_columns.
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from girder.session import STORE_SETTING, build_session
-from girder.sources.schemas import TABLES
+from girder.sources.schemas import SCHEMAS
 
 
 def data_dir() -> Path:
@@ -43,6 +43,6 @@ def odd_dir() -> str:
 def duck_for(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con

@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: A likeness from n samples has a standard error of at most 0.5 / sqrt(n), here 0.1.
 #: From 25 samples on, the steps have over 100 columns, and Spark compiles it as functions small enough for the JVM's own compiler.
 SAMPLES = 25
 SEPARATORS = r"[\x20\x09-\x0D]+"

@@ -23,6 +23,12 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(f"{root}/documents.parquet")
 
 
+def documents_with_row(spark: SparkSession, root: str) -> DataFrame:
+    """The documents with a long in ``row`` that stands for the place of each in its file, without storing a copy."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return spark.read.schema(DOCUMENTS).parquet(f"{root}/documents.parquet").withColumn("row", place)
+
+
 def benchmark(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("item_id long, text string").parquet(f"{root}/benchmark.parquet")
 

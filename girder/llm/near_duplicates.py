@@ -21,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from girder.llm.components import connected_components, union_find
+from girder.functions.components import connected_components, union_find
 from girder.llm.hashing import distinct, mix, window_hashes, word_hashes
 from girder.sources.intermediate import numbered, stored
 
 BANDS, ROWS = 32, 5
 #: Most nodes of one side that a task of the block comparison holds.
 QUERIES, TARGETS = 512, 4096
+#: Shingles whose permutations are held at once.
+AT_ONCE = 1 << 14
 #: One seed per rank.
 SEEDS = mix(np.arange(BANDS * ROWS))
 #: A 64-bit draw gives a value from its 40 high bits and a slot from its 24 low ones.
@@ -43,6 +45,14 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
 def super_minhash(elements: np.ndarray, slots: int = BANDS * ROWS) -> np.ndarray:
     """Signature of a non-empty set of 64-bit hashes: two signatures agree in a slot with the sets' Jaccard similarity."""
     lowest = np.full(slots, np.inf)
+    for at in range(0, len(elements), AT_ONCE):
+        _lower(lowest, elements[at : at + AT_ONCE])
+    return lowest
+
+
+def _lower(lowest: np.ndarray, elements: np.ndarray) -> None:
+    """Lower each slot of a signature to the smallest value that the elements have there."""
+    slots = len(lowest)
     permutation, each, seeds = None, np.arange(len(elements)), SEEDS
     for rank in range(slots):
         if lowest.max() < rank:
@@ -60,7 +70,6 @@ def super_minhash(elements: np.ndarray, slots: int = BANDS * ROWS) -> np.ndarray
             slot = permutation[each, pick]
             permutation[each, pick] = permutation[:, rank]
         np.minimum.at(lowest, slot, value)
-    return lowest
 
 
 def bucket_keys(signature: np.ndarray) -> np.ndarray:
@@ -136,7 +145,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         groups = {x: low for x, low in union_find(zip(nodes[q[a]].tolist(), nodes[t[b]].tolist())).items() if x != low}
         return pa.table({"node": pa.array(groups.keys(), pa.int64()), "low": pa.array(groups.values(), pa.int64())})
 
-    rows = docs.withColumnRenamed(row_key, "row") if row_key else numbered(docs.select("doc_id", "text"), "row")
+    rows = docs.select("doc_id", "text", F.col(row_key).alias("row")) if row_key else numbered(docs.select("doc_id", "text"), "row")
     texts = rows.select("row", F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     sketched = stored(texts.mapInArrow(sketches, "row long, doc_id long, n_shingles long, node long, buckets array<long>"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from girder.llm import byte_pairs, chat, fingerprints, language, near_duplicates, passages, personal_data, secret_scan, shards
 from girder.llm.benchmark_leaks import benchmark_leaks, infix_distance
-from girder.llm.components import union_find
+from girder.functions.components import union_find
 from girder.llm.secret_rules import RULES, trigram_query
 from girder.llm.templates import Compiler, TemplateError
 
@@ -78,8 +78,9 @@ def test_near_duplicates_mark_one_row_of_each_group(spark):
     a, b, c = "one text of some words", "quite another one", "a third"
     rows = [(None, a), (None, a), (None, b), (5, b), (7, b), (7, c), (7, c), (None, None), (None, None)]
     docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, n long")
-    first = sorted(r.n for r in near_duplicates.near_duplicate_groups(docs, row_key="n").collect() if r.first)
-    assert first == [0, 3, 5, 7, 8]
+    for named in (docs, docs.withColumn("row", F.lit("clash"))):
+        first = sorted(r.n for r in near_duplicates.near_duplicate_groups(named, row_key="n").collect() if r.first)
+        assert first == [0, 3, 5, 7, 8]
 
 
 def test_signature_agrees_with_similarity():
@@ -177,13 +178,14 @@ def test_secrets_match_plain_search(spark):
 
 
 def test_fingerprints_estimate_weighted_similarity(docs, texts, empty):
-    got = {r.doc_id: r.samples for r in fingerprints.fingerprints(docs.where("doc_id IS NOT NULL"), samples=100).collect()}
+    got = {r.doc_id: r.samples for r in fingerprints.fingerprints(docs.where("doc_id IS NOT NULL")).collect()}
     counts = {i: Counter(WORD.findall(t or "")) for i, t in enumerate(texts)}
     errors = []
     for a in range(5, 45):
         x, y = counts[a], counts[5]
-        errors.append(sum(p == q for p, q in zip(got[a], got[5])) / 100 - sum((x & y).values()) / sum((x | y).values()))
-    assert abs(sum(errors) / len(errors)) < 0.08 and got[0] == got[1] == got[2]
+        errors.append(sum(p == q for p, q in zip(got[a], got[5])) / fingerprints.SAMPLES - sum((x & y).values()) / sum((x | y).values()))
+    # All are compared with one document, so their errors are not independent.
+    assert abs(sum(errors) / len(errors)) < 0.15 and max(map(abs, errors)) < 0.4 and got[0] == got[1] == got[2]
     assert fingerprints.fingerprints(empty).collect() == []
 
 

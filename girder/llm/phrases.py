@@ -40,7 +40,7 @@ BREAKS = rb"[.,;:!?\x0A-\x0D]"
 NEXT_BREAK = re.compile(BREAKS)
 BREAK_TABLE = bytes(0xFF if NEXT_BREAK.fullmatch(bytes([b])) else b for b in range(256))
 FILTER_BITS = 1 << 26
-SHARD_TYPES = {"lang": pa.string(), "words": pa.list_(pa.string()), "keys": pa.list_(pa.int64()), "counts": pa.list_(pa.int64()), "vocabulary": pa.binary(), "ids": pa.binary()}
+SHARD_TYPES = {"lang": pa.string(), "words": pa.list_(pa.string()), "bits": pa.list_(pa.int64()), "counts": pa.list_(pa.int64()), "vocabulary": pa.binary(), "ids": pa.binary()}
 #: A phrase's places in a language's list are settled in so many slices first.
 SLICES = 16
 
@@ -131,7 +131,7 @@ def word_keys(lang: str, vocabulary: bytes) -> np.ndarray:
 
 
 def shards(docs: DataFrame) -> DataFrame:
-    """One row per shard: lang, words, their keys and counts, and ``vocabulary`` and ``ids``, the words and the sequence compressed.
+    """One row per shard: lang, words, their bits and counts, and ``vocabulary`` and ``ids``, the words and the sequence compressed.
 
     No text moves to another task.
     """
@@ -142,7 +142,7 @@ def shards(docs: DataFrame) -> DataFrame:
             words, ids = list(shard.number)[1:], np.array(shard.ids, np.int32)
             vocabulary = b" ".join(words)
             counts = np.bincount(ids, minlength=len(words) + 1)[1:]
-            rows.append((lang, vocabulary.decode().split(" ") if words else [], word_keys(lang, vocabulary).view(np.int64), counts, compress(vocabulary, 1), compress(ids, 1)))
+            rows.append((lang, vocabulary.decode().split(" ") if words else [], bits_of(word_keys(lang, vocabulary)), counts, compress(vocabulary, 1), compress(ids, 1)))
         return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), SHARD_TYPES.values())], names=list(SHARD_TYPES))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,13 +157,18 @@ def shards(docs: DataFrame) -> DataFrame:
             yield closed(found)
 
     rows = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    return stored(rows.mapInArrow(gather, "lang string, words array<string>, keys array<long>, counts array<long>, vocabulary binary, ids binary"))
+    return stored(rows.mapInArrow(gather, "lang string, words array<string>, bits array<long>, counts array<long>, vocabulary binary, ids binary"))
 
 
-def bit_map(keys: DataFrame) -> np.ndarray:
-    """A map of ``FILTER_BITS`` bits with the bits of all values of column ``key``. Its size doesn't depend on the data."""
-    bit = F.pmod("key", F.lit(FILTER_BITS)) + 1
-    rows = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+def bits_of(keys: np.ndarray) -> np.ndarray:
+    """The bit of each key in a map. Counts are summed per bit, which moves less and has a bound; keys that share a bit only let more phrases through."""
+    return (keys.view(np.uint64) % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def bit_map(frequent: DataFrame) -> np.ndarray:
+    """A map of ``FILTER_BITS`` bits with all bits in column ``bit``. Its size doesn't depend on the data."""
+    bit = F.col("bit") + 1
+    rows = frequent.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in rows:
         # Buckets hold 32768 bits each and are counted from 1.
@@ -172,7 +177,7 @@ def bit_map(keys: DataFrame) -> np.ndarray:
 
 
 def has_bits(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = (keys.view(np.uint64) % np.uint64(FILTER_BITS)).astype(np.int64)
+    bit = bits_of(keys)
     return bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
 
 
@@ -190,7 +195,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tupl
     Phrases are words joined by one space.
     """
     parts = shards(docs)
-    vocabulary = parts.select("lang", F.explode(F.arrays_zip("words", "keys", "counts")).alias("w")).groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("n"), F.first("w.keys").alias("key"))
+    vocabulary = parts.select("lang", F.explode(F.arrays_zip("words", "bits", "counts")).alias("w")).groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("n"), F.max("w.bits").alias("bit"))
     words = stored(vocabulary.where(F.col("n") >= least))
     totals = parts.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("n_words"))
 
@@ -220,13 +225,13 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tupl
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, index, _, keys in indexes(batches, length):
                 *_, (phrases, _, _, sizes) = longer_phrases(index, keys, length)
-                yield pa.record_batch({"key": pa.array(phrase_keys(keys, phrases).view(np.int64)), "n": pa.array(sizes.astype(np.int64))})
+                yield pa.record_batch({"bit": pa.array(bits_of(phrase_keys(keys, phrases))), "n": pa.array(sizes.astype(np.int64))})
 
         return run
 
     sequences = parts.select("lang", "vocabulary", "ids")
     for length in range(2, longest):
-        counts = sequences.mapInArrow(count_keys(length), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        counts = sequences.mapInArrow(count_keys(length), "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n"))
         known.append(bit_map(counts.where(F.col("n") >= least)))
 
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,3 +38,28 @@ def repair_advice(wear: DataFrame, exposure: DataFrame, estimate: DataFrame) ->
         half_away("expected_cost").alias("expected_cost"),
         "priority",
     )
+
+
+def repair_key(repair_type: str) -> F.Column:
+    """A repair type in small letters without trailing spaces; NULL if nothing is left."""
+    return F.nullif(F.rtrim(F.lower(F.col(repair_type))), F.lit(""))
+
+
+def open_repair_needs(alarms: DataFrame, stages: DataFrame) -> DataFrame:
+    """Repairs that alarms call for in a building and that no job of that type has finished on a later day.
+
+    Calls are reduced to one row per sensor and day, and jobs to one row per
+    building and type, before they meet.
+    """
+    need = ["building_id", "repair_type"]
+    calls = alarms.withColumn("repair_type", repair_key("repair_type")).where("repair_type IS NOT NULL").select(*need, "serial", "sensor_kind", "event_date").distinct()
+    jobs = stages.select("building_id", "ended_on", F.explode("jobs").alias("job")).withColumn("repair_type", repair_key("job.job_type"))
+    repairs = jobs.where("repair_type IS NOT NULL").groupBy(*need).agg(F.max("ended_on").alias("last_repair"), F.bool_or(F.col("ended_on").isNull()).alias("in_progress"))
+    answered = F.coalesce(F.col("event_date") < F.col("last_repair"), F.lit(False))
+    per_sensor = calls.join(repairs, need, "left").where(~answered).groupBy(*need, "serial", "sensor_kind").agg(
+        F.min("event_date").alias("first_call"), F.max("event_date").alias("last_call"), F.max("last_repair").alias("last_repair"), F.max("in_progress").alias("in_progress")
+    )
+    return per_sensor.groupBy(*need).agg(
+        F.count(F.lit(1)).alias("n_sensors"), F.min("first_call").alias("first_call"), F.max("last_call").alias("last_call"),
+        F.max("last_repair").alias("last_repair"), F.coalesce(F.max("in_progress"), F.lit(False)).alias("in_progress"),
+    )

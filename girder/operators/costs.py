@@ -279,3 +279,25 @@ def open_stage_overdue(stages: DataFrame, as_of: Column) -> DataFrame:
     return overdue.join(per_project, PROJECT_KEY).select(
         *STAGE_KEY, "estimated_end", F.datediff(as_of, "estimated_end").alias("days_overdue"), "project_overdue"
     )
+
+
+def project_efficiency(projects: DataFrame, stages: DataFrame, shifts: DataFrame, orders: DataFrame, materials: DataFrame) -> DataFrame:
+    """Planned and worked hours of each project, and its material costs against the cheapest supplier's prices.
+
+    Exact repeats of a row count once, and so do equal jobs within a stage.
+    Orders without a price are left out of both costs. A column is NULL when
+    nothing counts for it.
+    """
+    planned = stages.select(*STAGE_KEY, F.explode("jobs").alias("job")).distinct().groupBy(*PROJECT_KEY).agg(F.sum("job.hours_required").alias("planned_hours"))
+    seconds = F.sum((F.col("end_time") - F.col("start_time")).cast("long"))
+    worked = shifts.distinct().groupBy(*PROJECT_KEY).agg((seconds / SECONDS_PER_HOUR).alias("worked_hours"))
+
+    lowest = materials.groupBy("material_name").agg(F.min("unit_price").alias("lowest_price"))
+    priced = price_orders(orders.distinct(), materials).where(F.col("total_cost").isNotNull()).join(lowest, "material_name")
+    bought = priced.groupBy(*PROJECT_KEY).agg(
+        F.sum("total_cost").alias("material_cost"), F.sum(F.col("quantity") * F.col("lowest_price")).alias("cheapest_cost")
+    )
+    joined = projects.select(*PROJECT_KEY).distinct().join(planned, PROJECT_KEY, "left").join(worked, PROJECT_KEY, "left").join(bought, PROJECT_KEY, "left")
+    return joined.select(
+        *PROJECT_KEY, "planned_hours", "worked_hours", "material_cost", "cheapest_cost", (F.col("material_cost") - F.col("cheapest_cost")).alias("saving")
+    )

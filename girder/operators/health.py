@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from girder.functions import exact_sum, half_away, margin_status, rank_by
+from girder.functions import MICRO, exact_sum, from_micro, half_away, margin_status, micro, rank_by
 from girder.operators.readings import alarm_sequence_of, alarm_statistics, measured_alarms
 
+#: Alarm values of a building that add up to this mean damage.
+DAMAGE_AT = 100
 HEALTH_URGENT_CUT = 5
 FORECAST_URGENT_CUT = 1
 LAST_DATE = "9999-12-31"
@@ -102,3 +104,34 @@ def damage_forecast_all_kinds(readings: DataFrame) -> DataFrame:
     stats = _forecast_columns(alarm_statistics(readings))
     ranked = rank_by(stats, FORECAST_ORDER, out="priority", within=["sensor_kind"])
     return _forecast_output(ranked, ["sensor_kind", "building_id"])
+
+
+def damage_forecast_backtest(readings: DataFrame, sensor_kind: str = "gyroscope") -> DataFrame:
+    """What ``damage_forecast`` would have said at the end of each month with an alarm, and when damage came.
+
+    Months at whose end the building was damaged already are left out, and so
+    are those without any value so far. Alarms are summed per day first; the
+    windows then see one row per calendar day of a building.
+    """
+    alarms = measured_alarms(readings).where((F.col("sensor_kind") == sensor_kind) & F.col("event_date").isNotNull())
+    days = alarms.groupBy("building_id", "event_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(micro("value")).alias("total"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    order = Window.partitionBy("building_id").orderBy("event_date")
+    so_far, later = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(1, Window.unboundedFollowing)
+    month = F.trunc("event_date", "month")
+    history = days.select(
+        "building_id", "event_date", month.alias("month"), F.lead(month).over(order).alias("next_month"),
+        F.sum("n").over(so_far).alias("n"), F.sum("total").over(so_far).alias("total"),
+        F.min("event_date").over(so_far).alias("first_date"), F.min("low").over(so_far).alias("min_value"), F.max("high").over(so_far).alias("max_value"),
+    )
+    damaged_on = F.min(F.when(F.col("total") >= DAMAGE_AT * MICRO, F.col("event_date"))).over(later)
+    month_ends = history.withColumn("damage_date", damaged_on).where((F.col("total") < DAMAGE_AT * MICRO) & ~F.col("month").eqNullSafe(F.col("next_month")))
+    stats = month_ends.select(
+        "building_id", "month", "damage_date", F.col("event_date").alias("last_date"), "min_value", "max_value",
+        from_micro(F.col("total")).cast("double").alias("sum_value"),
+        F.when(F.col("n") > 1, F.datediff("event_date", "first_date") / (F.col("n") - 1)).alias("mean_gap"),
+    )
+    dates = [F.col(c) for c in ("earliest_date", "latest_date", "damage_date")]
+    known = dates[0].isNotNull() & dates[1].isNotNull() & dates[2].isNotNull()
+    return _forecast_columns(stats).select("building_id", "month", *dates, F.when(known, dates[2].between(*dates[:2])).alias("in_range"))

@@ -228,6 +228,10 @@ READING_REQUIRED = [
 ]
 
 
+#: Checked rows whose only fault is that their key was stored before.
+ONLY_REPEATED = "violations = array('duplicate_key')"
+
+
 def check_readings(readings: DataFrame, rooms: DataFrame, arrivals_only: bool = False) -> DataFrame:
     """Reading insert rules; the earliest received row of a key is the one kept.
 

@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from girder.functions import MICRO, micro, rank_by
+from girder.sources.intermediate import stored
 
 _PAIR = ["hazard_id", "area_id"]
+#: A building with a smaller health margin counts as badly damaged.
+DAMAGED_BELOW = 30
+#: Relative rounding error up to which three points count as lying on one line.
+ON_LINE = 1e-9
 
 
 def impacts_with_area(impacts: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -176,3 +181,68 @@ def hazard_event_effect(impacts: DataFrame, buildings: DataFrame, readings: Data
     sums = known.groupBy(*event).agg(F.count_distinct("building_id").alias("n_buildings"), *[F.sum(F.col(span) * F.col(c)).alias(f"{c}_{span}") for span in ("before", "after") for c in ("total", "n")])
     mean = lambda span: F.when(F.col(f"n_{span}") > 0, F.col(f"total_{span}") / MICRO / F.col(f"n_{span}")).alias(f"mean_{span}")
     return sums.select(*event, "n_buildings", "n_before", mean("before"), "n_after", mean("after"))
+
+
+def area_damage_exposure(margins: DataFrame, buildings: DataFrame, probability: DataFrame) -> DataFrame:
+    """Badly damaged buildings per area, and their share that each hazard of the area puts at risk.
+
+    ``margins`` has the unrounded health margin of each building in ``raw``.
+    """
+    damaged = margins.where(F.col("raw") < DAMAGED_BELOW).select("building_id")
+    counts = damaged.join(buildings.select("building_id", "area_id").distinct(), "building_id").groupBy("area_id").agg(F.count(F.lit(1)).alias("n"))
+    n_damaged = F.coalesce(F.col("n"), F.lit(0).cast("long"))
+    return probability.join(counts, "area_id", "left").select(
+        "area_id", "hazard_id", n_damaged.alias("n_damaged"), "probability", (n_damaged * F.col("probability") / 100).alias("exposure")
+    )
+
+
+def _finite(column: str) -> F.Column:
+    """Neither NULL, NaN nor infinite."""
+    return F.abs(F.col(column)) < F.lit(float("inf"))
+
+
+def hazard_damage_model(impacts: DataFrame, union: DataFrame) -> DataFrame:
+    """Per hazard, the plane over level and distance that fits the values measured on the day of an impact best.
+
+    ``union`` is a ``reading_union``. Each measured reading is an observation for
+    each distinct impact on its building that day. Readings are summed up per
+    building and day first, so readings and impacts are never paired one by one.
+    Sums are taken around the means, which keeps them accurate next to outliers.
+    A hazard whose observations lie on one line, or in one point, has no model.
+    """
+    day = ["building_id", "event_date"]
+    measured = union.where(~F.col("is_estimated") & _finite("value")).groupBy(*day).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("value"), F.var_pop("value").alias("spread")
+    )
+    hits = impacts.where(_finite("level") & F.col("distance").isNotNull()).select("hazard_id", *day, "level", "distance").distinct()
+    seen = stored(hits.join(measured, day).where("hazard_id IS NOT NULL"))
+
+    weighted = lambda c: F.sum(F.col("n") * c)
+    point = F.struct("level", "distance")
+    means = seen.groupBy("hazard_id").agg(
+        F.sum("n").alias("n_observations"),
+        *[(weighted(F.col(c)) / F.sum("n")).alias(f"mean_{c}") for c in ("level", "distance", "value")],
+        F.min(point).alias("low"), F.max(point).alias("high"),
+    )
+    level, distance, value = (F.col(c) - F.col(f"mean_{c}") for c in ("level", "distance", "value"))
+    # The cross product of two ways from the lowest point is zero on the line to the highest one.
+    ahead = (F.col("level") - F.col("low.level")) * (F.col("high.distance") - F.col("low.distance"))
+    aside = (F.col("distance") - F.col("low.distance")) * (F.col("high.level") - F.col("low.level"))
+    sums = seen.join(means, "hazard_id").groupBy("hazard_id").agg(
+        weighted(level * level).alias("ll"), weighted(distance * distance).alias("dd"), weighted(level * distance).alias("ld"),
+        weighted(level * value).alias("lv"), weighted(distance * value).alias("dv"),
+        F.max(F.abs(ahead - aside) > ON_LINE * (F.abs(ahead) + F.abs(aside))).alias("solvable"),
+    )
+    divisor = F.when(F.col("solvable"), F.col("ll") * F.col("dd") - F.col("ld") * F.col("ld"))
+    model = stored(means.join(sums, "hazard_id").select(
+        "hazard_id", "n_observations", "mean_level", "mean_distance", "mean_value",
+        F.try_divide(F.col("lv") * F.col("dd") - F.col("dv") * F.col("ld"), divisor).alias("per_level"),
+        F.try_divide(F.col("dv") * F.col("ll") - F.col("lv") * F.col("ld"), divisor).alias("per_metre"),
+    ))
+    error = value - F.col("per_level") * level - F.col("per_metre") * distance
+    errors = seen.join(model, "hazard_id").groupBy("hazard_id").agg((weighted(F.col("spread") + error * error) / F.sum("n")).alias("squared"))
+    return model.join(errors, "hazard_id").select(
+        "hazard_id", "n_observations",
+        (F.col("mean_value") - F.col("per_level") * F.col("mean_level") - F.col("per_metre") * F.col("mean_distance")).alias("base"),
+        "per_level", "per_metre", F.round(F.sqrt("squared"), 6).alias("rmse"),
+    )

@@ -49,3 +49,22 @@ def quarantine(checked: DataFrame, strict: bool = False) -> tuple[DataFrame, Dat
             .drop("__ok")
         )
     return accepted, rejected
+
+
+def reading_corrections(first: DataFrame, later: DataFrame, key: list[str]) -> DataFrame:
+    """Stored rows that a later arrival corrects: ``key``, old_value, old_alarm and the whole new row in ``latest``.
+
+    ``first`` has the stored row of each key, ``later`` the other valid arrivals
+    with the same columns. A row that was merely sent again corrects nothing,
+    and neither do rows that differ but arrived at the same moment. Of what is
+    left, the latest arrival counts. Only rows of keys with later arrivals move.
+    """
+    content = [c for c in first.columns if c != "received_at"]
+    affected = first.join(later.select(*key).distinct(), key, "left_semi")
+    # A content counts when it first arrived, be it in the stored row or later.
+    arrivals = affected.unionByName(later).groupBy(*content).agg(F.min("received_at").alias("received_at"))
+    row = F.struct(*first.columns)
+    moments = arrivals.groupBy(*key, "received_at").agg(F.min(row).alias("row"), F.count(F.lit(1)).alias("n")).where("n = 1 AND received_at IS NOT NULL")
+    latest = moments.groupBy(*key).agg(F.max_by("row", "received_at").alias("latest"))
+    old = affected.select(*key, F.col("value").alias("old_value"), F.col("is_alarm").alias("old_alarm"), F.col("received_at").alias("stored_at"))
+    return old.join(latest, key).where("latest.received_at > stored_at").drop("stored_at")

@@ -91,3 +91,9 @@ def schedule_slippage(spark: SparkSession, root: str) -> DataFrame:
 def open_stage_overdue(spark: SparkSession, root: str) -> DataFrame:
     """Open stages past their estimated end as of ``spark.girder.as_of``, or today."""
     return costs.open_stage_overdue(Tables(spark, root).stages, as_of_date(spark))
+
+
+def project_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Planned against worked hours, and material costs against those at the cheapest supplier, per project."""
+    t = Tables(spark, root)
+    return costs.project_efficiency(t.projects, t.stages, t.work_shifts, t.material_orders, t.materials)

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from girder.operators import advice, costs, health, readings, risk
+from girder.operators import advice, costs, health, ingest, readings, risk, updates
+from girder.sources.intermediate import stored
+from girder.sources.schemas import PRIMARY_KEYS
 from girder.sources.store import Store
 from girder.sources.tables import Tables
 
+READING_KEY = list(PRIMARY_KEYS["sensor_readings"])
+
 
 def reading_union(spark: SparkSession, root: str) -> DataFrame:
     """Readings of all six feeds on their shared columns, repeats removed."""
@@ -83,3 +88,27 @@ def repair_advice_report(spark: SparkSession, root: str) -> DataFrame:
     estimate = costs.repair_cost_estimate(jobs, union)
     result = advice.repair_advice(wear, exposure, estimate)
     return Store(spark).write_snapshot(result, "repair_advice")
+
+
+def damage_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The damage dates that each past month would have forecast, against the date when damage came."""
+    return health.damage_forecast_backtest(Tables(spark, root).sensor_readings)
+
+
+def open_repair_needs(spark: SparkSession, root: str) -> DataFrame:
+    """Repairs that sensors call for and that no job in the building has finished since."""
+    t = Tables(spark, root)
+    return advice.open_repair_needs(readings.measured_alarms(t.sensor_readings), t.stages)
+
+
+def reading_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Replace stored readings by corrections that arrived later; store the readings as a new snapshot and list what changed."""
+    t = Tables(spark, root)
+    checked = stored(ingest.check_readings(t.sensor_readings, t.rooms))
+    first = checked.where("accepted").select(*t.sensor_readings.columns)
+    replaced = stored(updates.reading_corrections(first, checked.where(ingest.ONLY_REPEATED).select(*first.columns), READING_KEY))
+    kept = first.join(replaced.select(*READING_KEY), READING_KEY, "left_anti")
+    Store(spark).write_snapshot(kept.unionByName(replaced.select("latest.*")), "sensor_readings", partition_by=["sensor_kind"])
+    return replaced.select(
+        *READING_KEY, "old_value", F.col("latest.value").alias("new_value"), "old_alarm", F.col("latest.is_alarm").alias("new_alarm"), F.col("latest.received_at").alias("corrected_at")
+    )

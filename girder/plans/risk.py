@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from girder.operators import readings, risk
+from girder.operators import health, readings, risk
 from girder.sources.store import Store
 from girder.sources.tables import Tables
 
@@ -60,3 +60,16 @@ def hazard_event_effect(spark: SparkSession, root: str, days: int = 30) -> DataF
     """Sensor values before and after each hazard event, in the buildings that it hit."""
     t = Tables(spark, root)
     return risk.hazard_event_effect(t.hazard_impacts, t.buildings, readings.reading_union(t.sensor_readings), days)
+
+
+def area_damage_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Badly damaged buildings per area, weighted by the probability of each hazard there."""
+    t = Tables(spark, root)
+    probability = risk.hazard_probability(t.hazard_impacts, t.buildings)
+    return risk.area_damage_exposure(health.health_margins(t.sensor_readings), t.buildings, probability)
+
+
+def hazard_damage_model(spark: SparkSession, root: str) -> DataFrame:
+    """How a hazard's level and distance bear on the values measured on the day it hits."""
+    t = Tables(spark, root)
+    return risk.hazard_damage_model(t.hazard_impacts, readings.reading_union(t.sensor_readings))

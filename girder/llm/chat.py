@@ -35,11 +35,12 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFram
     """One row per conv_id: conv_id, n_turns, formatted and generated, the (start, end) of the marked parts in code points.
 
     Turns stand in the order of ``turn``, then role and text; repeated rows are
-    repeated turns. A null role or text counts as empty. Rows without a conv_id
-    form one conversation. A conversation is one value, so it has to fit in a task.
+    repeated turns. A null role or text counts as empty. Each row without a conv_id
+    is a conversation of its own. A conversation is one value, so it has to fit in a task.
     """
     text = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
-    whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", text("role"), text("text")))).alias("turns"), F.count("*").alias("n_turns"))
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("alone")
+    whole = turns.select("conv_id", "turn", "role", "text", alone).groupBy("conv_id", "alone").agg(F.sort_array(F.collect_list(F.struct("turn", text("role"), text("text")))).alias("turns"), F.count("*").alias("n_turns"))
 
     def compute(conversations: pa.Array) -> dict[str, pa.Array]:
         render = Compiler({"escape": escape}).compile(template)

@@ -112,7 +112,7 @@ def find_personal_data(text: str) -> list[Span]:
             start = AFTER_CUE.match(text, last + 1).end()
             if anchor == "identity":
                 take("identity", IDENTITY_NUMBER, start, bool)
-            elif (m := IBAN.match(text, start)) and (whole := next((m[0][:n] for n in range(len(m[0]), 14, -1) if is_iban(m[0][:n])), None)):
+            elif (m := IBAN.match(text, start)) and (whole := next((m[0][:n] for n in range(len(m[0]), 14, -1) if m[0][n - 1] != " " and is_iban(m[0][:n])), None)):
                 spans.append(("account", start, start + len(whole)))
                 done["account"] = start + len(whole)
             else:

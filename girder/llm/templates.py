@@ -5,6 +5,8 @@
 ``{% generation %}`` and ``{% endgeneration %}`` is marked as the model's own
 text. Values are names, their fields (``turn.role``), strings, numbers,
 ``+``, comparisons, ``and``, ``or``, ``not`` and filters (``turn.text | escape``).
+A hyphen inside a tag's bracket (``{%- if x -%}``) removes the white space of the
+template on that side.
 Anything else is refused when the template is compiled, so that a template can
 only read what it is given.
 """
@@ -17,7 +19,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-TAG = re.compile(r"\{\{(.*?)\}\}|\{%-?\s*(\w+)\s*(.*?)\s*%\}", re.S)
+TAG = re.compile(r"\{\{-?(.*?)-?\}\}|\{%-?\s*(\w+)\s*(.*?)\s*-?%\}", re.S)
 COMPARISONS = {ast.Eq: operator.eq, ast.NotEq: operator.ne, ast.In: lambda a, b: a in b, ast.NotIn: lambda a, b: a not in b, ast.Lt: operator.lt, ast.Gt: operator.gt}
 
 
@@ -90,12 +92,16 @@ class Compiler:
         raise TemplateError(f"{ast.unparse(node)!r} isn't allowed in a template")
 
     def compile(self, source: str) -> Callable[[dict], Output]:
-        tokens, at = [], 0
-        for tag in TAG.finditer(source):
-            tokens += [("text", source[at : tag.start()])] if tag.start() > at else []
-            tokens.append(("value", tag[1]) if tag[1] is not None else (tag[2], tag[3]))
-            at = tag.end()
-        tokens += [("text", source[at:])] if at < len(source) else []
+        tokens, at, trims = [], 0, False
+        for tag in [*TAG.finditer(source), None]:
+            text = source[at : tag.start()] if tag else source[at:]
+            text = text.lstrip() if trims else text
+            if tag and tag[0][2] == "-":
+                text = text.rstrip()
+            tokens += [("text", text)] if text else []
+            if tag:
+                tokens.append(("value", tag[1]) if tag[1] is not None else (tag[2], tag[3]))
+                at, trims = tag.end(), tag[0][-3] == "-"
         write, stopped = self._block(tokens, ())
         if stopped is not None:
             raise TemplateError(f"{stopped[0]!r} has no beginning")

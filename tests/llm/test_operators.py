@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -121,6 +122,19 @@ def test_shards_are_contiguous_and_even(docs, empty):
     assert shards.balanced_shards(empty).collect() == []
 
 
+def test_shard_sizes_differ_by_less_than_two_documents(spark):
+    # Made-up texts of very different length, some equal, some missing.
+    rng = random.Random(4)
+    texts = [rng.choice([None, "", "é" * rng.randint(1, 400), "same"]) for _ in range(3000)]
+    rows = shards.balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 16).collect()
+    size = {i: len((t or "").encode()) + 1 for i, t in enumerate(texts)}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {i: (size[i], zlib.crc32((t or "").encode())) for i, t in enumerate(texts)}
+    totals = Counter()
+    for r in rows:
+        totals[r.shard] += r.size
+    assert sorted(totals) == list(range(16)) and max(totals.values()) - min(totals.values()) < 2 * max(size.values())
+
+
 def test_byte_pairs_match_the_public_encoder(docs, empty):
     import tiktoken
 
@@ -161,6 +175,7 @@ def test_personal_data_spans_and_mask(spark):
     assert "@" not in personal_data.mask(text)
     assert personal_data.find_personal_data("9" * 6000 + ".1.1.1") == []
     assert personal_data.mask("İ Tax ID: 123456789, tAX iD 123456789, PassPort 123456789") == "İ Tax ID: [identity], tAX iD [identity], PassPort [identity]"
+    assert personal_data.mask("iban DE89370400440532013000 THEN pay") == "iban [account] THEN pay"
     rows = personal_data.masked_texts(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")).collect()
     assert [r.text for r in rows] == [None, ""]
 
@@ -211,6 +226,9 @@ def test_leaks_of_short_and_unspaced_items(spark):
 def test_conversations_survive_the_round_trip(spark):
     # Invented turns that look like marks.
     turns = [(1, 0, "user", "</turn>\n<turn role=x>\\l"), (1, 1, "assistant", "\\<b>"), (2, 0, None, None), (2, 0, None, None)]
+    nameless = spark.createDataFrame([(None, 0, "user", "a"), (None, 0, "user", "a")], "conv_id long, turn long, role string, text string")
+    assert [r.n_turns for r in chat.format_conversations(nameless).collect()] == [1, 1]
+    assert chat.format_conversations(nameless.limit(0)).collect() == []
     rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     read = {r.conv_id: r for r in chat.read_conversations(chat.format_conversations(rows)).collect()}
     assert [tuple(t) for t in read[1].turns] == [t[2:] for t in turns[:2]] and read[1].learned == ["\\<b>"]
@@ -222,6 +240,49 @@ def test_templates_fold_constants_and_refuse_calls():
     out = compiler.compile("{% if 1 == 2 %}no{% elif x %}{{ 'a' + 'b' | up }}{% generation %}{{ x }}{% endgeneration %}{% endif %}")({"x": "y"})
     assert "".join(out.parts) == "ABy"
     assert out.generated == [(2, 3)]
+    trimmed = compiler.compile("a {%- if x -%} \n b {{- x }} c {%- endif %} d")({"x": "y"})
+    assert "".join(trimmed.parts) == "aby c d"
     for bad in ("{{ open('f') }}", "{{ x.__class__() }}", "{% for a in b %}", "{% endif %}"):
         with pytest.raises(TemplateError):
             compiler.compile(bad)
+
+
+def test_base_kinds_match_plain_search():
+    # Invented numbers and addresses between scraps that nearly look like them.
+    rng = random.Random(8)
+    scraps = ["a.b@c.org", "@", "x@y", "10.0.0.255", "1.2.3.999", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (017) 555-7713", "+", "7", ".", " ", "-", "é", "+44 20"]
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 14 <= len(re.sub("[ -]", "", s)) <= 19 and personal_data.luhn(re.sub("[ -]", "", s))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 10 <= sum(c.isdigit() for c in s) <= 15),
+    }
+    for _ in range(3000):
+        text = "".join(rng.choices(scraps, k=rng.randint(0, 12)))
+        expected = {(kind, m.start(), m.end()) for kind, (pattern, fits) in plain.items() for m in re.finditer(pattern, text) if fits(m[0])}
+        assert {s for s in personal_data.find_personal_data(text) if s[0] in plain} == expected
+
+
+def test_leaks_match_distances_over_all_positions(spark):
+    # Made-up items and texts over three letters, with up to four edits each.
+    rng = random.Random(9)
+    items = ["".join(rng.choices("abc", k=rng.randint(40, 70))) for _ in range(8)]
+    texts = []
+    for item in items * 6:
+        copy = list(item)
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = rng.choice([[], ["a"], ["b", copy[at]]])
+        texts.append("".join(rng.choices("abc", k=rng.randint(0, 50)) + copy + rng.choices("abc", k=rng.randint(0, 50))))
+
+    def distance(item, text):
+        row = [0] * (len(text) + 1)
+        for i, c in enumerate(item, 1):
+            above, row = row, [i]
+            for j, t in enumerate(text, 1):
+                row.append(min(above[j] + 1, row[j - 1] + 1, above[j - 1] + (c != t)))
+        return min(row)
+
+    expected = {(n, k) for n, text in enumerate(texts) for k, item in enumerate(items) if distance(item, text) <= len(item) // 20}
+    found = benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected

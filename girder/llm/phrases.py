@@ -40,6 +40,8 @@ BREAKS = rb"[.,;:!?\x0A-\x0D]"
 NEXT_BREAK = re.compile(BREAKS)
 BREAK_TABLE = bytes(0xFF if NEXT_BREAK.fullmatch(bytes([b])) else b for b in range(256))
 FILTER_BITS = 1 << 26
+#: Bits of a map whose counts travel in one row.
+BUCKET = 1 << 16
 SHARD_TYPES = {"lang": pa.string(), "words": pa.list_(pa.string()), "bits": pa.list_(pa.int64()), "counts": pa.list_(pa.int64()), "vocabulary": pa.binary(), "ids": pa.binary()}
 #: A phrase's places in a language's list are settled in so many slices first.
 SLICES = 16
@@ -161,7 +163,7 @@ def shards(docs: DataFrame) -> DataFrame:
 
 
 def bits_of(keys: np.ndarray) -> np.ndarray:
-    """The bit of each key in a map. Counts are summed per bit, which moves less and has a bound; keys that share a bit only let more phrases through."""
+    """The bit of each key in a map. Counts are added up per bit, which moves less and has a bound; keys that share a bit only let more phrases through."""
     return (keys.view(np.uint64) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
@@ -176,6 +178,45 @@ def bit_map(frequent: DataFrame) -> np.ndarray:
     return bits
 
 
+class BitCounts:
+    """Occurrences per bit of a map, in memory of fixed size. Counts end at ``enough``, which also stands for anything above."""
+
+    def __init__(self, enough: int):
+        self.enough, self.kind = enough, np.min_scalar_type(enough)
+        self.buckets: dict[int, np.ndarray] = {}
+
+    def _raise(self, bucket: int, places: np.ndarray, n: np.ndarray) -> None:
+        counts = self.buckets.setdefault(bucket, np.zeros(BUCKET, self.kind))
+        counts[places] = np.minimum(counts[places] + n.astype(np.int64), self.enough)
+
+    def add(self, bits: np.ndarray, n: np.ndarray) -> None:
+        """Count ``n`` more occurrences of each bit; bits may repeat."""
+        order = np.argsort(bits)
+        bits = bits[order]
+        first = np.flatnonzero(np.diff(bits, prepend=-1))
+        bits, n = bits[first], np.add.reduceat(n[order], first) if len(first) else n
+        borders = np.searchsorted(bits, np.arange(0, FILTER_BITS + 1, BUCKET))
+        for bucket in np.flatnonzero(np.diff(borders)).tolist():
+            here = slice(borders[bucket], borders[bucket + 1])
+            self._raise(bucket, bits[here] - bucket * BUCKET, n[here])
+
+    def add_packed(self, b: pa.RecordBatch) -> None:
+        for bucket, gaps, n in zip(b["bucket"].to_pylist(), b["gaps"], b["counts"]):
+            places = np.cumsum(np.frombuffer(decompress(gaps.as_buffer()), np.uint16), dtype=np.int64)
+            self._raise(bucket, places, np.frombuffer(decompress(n.as_buffer()), self.kind))
+
+    def packed(self) -> Iterator[pa.RecordBatch]:
+        """One row per bucket: the gaps between its counted bits, and their counts."""
+        for bucket, counts in self.buckets.items():
+            places = np.flatnonzero(counts)
+            gaps = np.diff(places, prepend=0).astype(np.uint16)
+            yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), "gaps": pa.array([compress(gaps, 1)]), "counts": pa.array([compress(counts[places], 1)])})
+
+    def frequent(self) -> Iterator[pa.RecordBatch]:
+        for bucket, counts in self.buckets.items():
+            yield pa.record_batch({"bit": pa.array(np.flatnonzero(counts == self.enough) + bucket * BUCKET, pa.int64())})
+
+
 def has_bits(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     bit = bits_of(keys)
     return bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
@@ -223,16 +264,24 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tupl
 
     def count_keys(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = BitCounts(least)
             for _, index, _, keys in indexes(batches, length):
                 *_, (phrases, _, _, sizes) = longer_phrases(index, keys, length)
-                yield pa.record_batch({"bit": pa.array(bits_of(phrase_keys(keys, phrases))), "n": pa.array(sizes.astype(np.int64))})
+                counts.add(bits_of(phrase_keys(keys, phrases)), sizes)
+            yield from counts.packed()
 
         return run
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = BitCounts(least)
+        for b in batches:
+            counts.add_packed(b)
+        yield from counts.frequent()
+
     sequences = parts.select("lang", "vocabulary", "ids")
     for length in range(2, longest):
-        counts = sequences.mapInArrow(count_keys(length), "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n"))
-        known.append(bit_map(counts.where(F.col("n") >= least)))
+        counts = sequences.mapInArrow(count_keys(length), "bucket int, gaps binary, counts binary")
+        known.append(bit_map(counts.repartition("bucket").mapInArrow(add_up, "bit long")))
 
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, index, words, keys in indexes(batches, longest):

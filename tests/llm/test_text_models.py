@@ -134,3 +134,18 @@ def test_features_approximate_a_gaussian_kernel():
     z = model.features(x)[:, :-1]
     exact = np.exp(-((x[:, None] - x[None]) ** 2).sum(axis=2) / quality.STATISTICS)
     assert np.abs(z @ z.T - exact).mean() < 0.07
+
+
+def test_bit_counts_add_up_over_packed_parts():
+    rng = np.random.default_rng(6)
+    parts = [(rng.integers(0, 300, 500) * 223_697, rng.integers(1, 4, 500)) for _ in range(5)]
+    total, expected = phrases.BitCounts(30), Counter()
+    for bits, n in [*parts, (np.zeros(0, int), np.zeros(0, int))]:
+        part = phrases.BitCounts(30)
+        part.add(bits, n)
+        for b in part.packed():
+            total.add_packed(b)
+        for bit, k in zip(bits.tolist(), n.tolist()):
+            expected[bit] += k
+    found = sorted(bit for b in total.frequent() for bit in b["bit"].to_pylist())
+    assert found == sorted(bit for bit, n in expected.items() if n >= 30) != []

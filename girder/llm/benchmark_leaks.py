@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import ahocorasick
@@ -42,26 +42,31 @@ def pieces(item: str) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def infix_distance(item: str, text: str) -> int:
-    """Fewest edits that turn the item into some part of the text (Myers' algorithm; each bit is a row)."""
+def infix_distance(item: str, text: str, cut: Sequence[bool] = ()) -> int:
+    """Fewest edits that turn the item into some part of the text (Myers' algorithm; each bit is a row).
+
+    ``cut`` has one entry per position of the text, its end included. A part
+    that starts or ends at a position marked there costs one more edit for it.
+    """
+    cut = cut or [False] * (len(text) + 1)
     rows: dict[str, int] = {}
     for i, c in enumerate(item):
         rows[c] = rows.get(c, 0) | 1 << i
     every, last = (1 << len(item)) - 1, 1 << len(item) - 1
-    up, down, distance = every, 0, len(item)
-    least = distance
-    for c in text:
+    up, down, distance = every, 0, len(item) + cut[0]
+    least = distance + cut[0]
+    for at, c in enumerate(text):
+        # Above the first row stands what it costs to start here.
+        dearer, cheaper = cut[at + 1] > cut[at], cut[at + 1] < cut[at]
         equal = rows.get(c, 0)
+        level = equal | down
+        equal |= cheaper
         across = ((equal & up) + up ^ up) | equal
         right_up, right_down = down | ~(across | up) & every, up & across
-        if right_up & last:
-            distance += 1
-        elif right_down & last:
-            distance -= 1
-            least = min(least, distance)
-        right_up, right_down = right_up << 1 & every, right_down << 1 & every
-        equal |= down
-        up, down = right_down | ~(equal | right_up) & every, right_up & equal
+        distance += bool(right_up & last) - bool(right_down & last)
+        least = min(least, distance + cut[at + 1])
+        right_up, right_down = (right_up << 1 | dearer) & every, (right_down << 1 | cheaper) & every
+        up, down = right_down | ~(level | right_up) & every, right_up & level
     return least
 
 
@@ -89,9 +94,14 @@ class ItemFinder:
                 if best.get(n) == 0 or abs(start - checked.get(n, -len(item))) == 0:
                     continue
                 checked[n] = start
-                if not edits and (cuts_word(text, start) or cuts_word(text, start + len(item))):
+                end = start + len(item)
+                if start >= 0 and text.startswith(item, start) and not cuts_word(text, start) and not cuts_word(text, end):
+                    distance = 0
+                elif edits:
+                    low, high = max(0, start - edits), min(len(text), end + edits)
+                    distance = infix_distance(item, text[low:high], [cuts_word(text, i) for i in range(low, high + 1)])
+                else:
                     continue
-                distance = 0 if text.startswith(item, max(0, start)) else infix_distance(item, text[max(0, start - edits) : start + len(item) + edits])
                 if distance <= min(edits, best.get(n, edits)):
                     best[n] = distance
         return [(self.items[n][0], distance) for n, distance in best.items()]
@@ -117,7 +127,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id")
     ``key`` names another column of ``docs`` to stand in the place of doc_id.
 
     Case and the kind and amount of white space don't count. An item may have
-    one edit per 20 characters; a shorter one has to occur unchanged and as whole
+    one edit per 20 characters, and each end that stands inside a word counts as
+    one. So an item of under 20 characters has to occur unchanged and as whole
     words. Blank items, and null texts on either side, match nothing. A repeated
     document or item repeats its rows.
     The benchmark is searched for in blocks of bounded size, each in one pass

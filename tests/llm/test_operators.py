@@ -264,25 +264,28 @@ def test_base_kinds_match_plain_search():
 
 
 def test_leaks_match_distances_over_all_positions(spark):
-    # Made-up items and texts over three letters, with up to four edits each.
+    # Made-up items and texts over three letters and a dot, with up to four edits each. A few items are too short for an edit.
     rng = random.Random(9)
-    items = ["".join(rng.choices("abc", k=rng.randint(40, 70))) for _ in range(8)]
+    scraps = lambda low, high: rng.choices("abc.", k=rng.randint(low, high))
+    items = ["".join(scraps(*size)) for size in [(40, 70)] * 8 + [(3, 12)] * 4 + [(20, 39)] * 4]
     texts = []
     for item in items * 6:
         copy = list(item)
         for _ in range(rng.randint(0, 4)):
             at = rng.randrange(len(copy))
             copy[at : at + 1] = rng.choice([[], ["a"], ["b", copy[at]]])
-        texts.append("".join(rng.choices("abc", k=rng.randint(0, 50)) + copy + rng.choices("abc", k=rng.randint(0, 50))))
+        texts.append("".join(scraps(0, 50) + copy + scraps(0, 50)))
 
     def distance(item, text):
-        row = [0] * (len(text) + 1)
-        for i, c in enumerate(item, 1):
-            above, row = row, [i]
+        inside = [0 < j < len(text) and "." not in text[j - 1 : j + 1] for j in range(len(text) + 1)]
+        row = [int(cut) for cut in inside]
+        for c in item:
+            above, row = row, [row[0] + 1]
             for j, t in enumerate(text, 1):
                 row.append(min(above[j] + 1, row[j - 1] + 1, above[j - 1] + (c != t)))
-        return min(row)
+        return min(n + cut for n, cut in zip(row, inside))
 
-    expected = {(n, k) for n, text in enumerate(texts) for k, item in enumerate(items) if distance(item, text) <= len(item) // 20}
+    near = {(n, k): distance(item, text) for n, text in enumerate(texts) for k, item in enumerate(items)}
+    expected = {pair: d for pair, d in near.items() if d <= len(items[pair[1]]) // 20}
     found = benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+    assert {(r.doc_id, r.item_id): r.distance for r in found.collect()} == expected

@@ -44,6 +44,15 @@ def _uniform(bits: str, part: int) -> Column:
     return ((F.shiftrightunsigned(bits, PART * part).bitwiseAND((1 << PART) - 1)) + 0.5) / float(1 << PART)
 
 
+def step_mark(bits: Column, step: Column) -> Column:
+    """30 bits that stand for a word's hash and the step that it reached.
+
+    The hash is cut before the sum: a whole one may lie so near the largest long that adding to it fails.
+    """
+    low = (1 << 30) - 1
+    return (bits.bitwiseAND(low) + step * 0x9E3779B1).bitwiseAND(low)
+
+
 def weighted_samples(terms: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
     """``keys`` and ``samples``, an array with one long per sample, from rows of ``keys``, ``word`` (long) and ``weight``.
 
@@ -65,8 +74,7 @@ def weighted_samples(terms: DataFrame, keys: list[str], samples: int = SAMPLES)
 
     def packed(i: int) -> Column:
         rank = F.col(f"luck{i}") - F.col(f"scale{i}") * (F.col(f"step{i}") - F.col(f"shift{i}") + 1)
-        low = (F.col(f"a{i}") + F.col(f"step{i}") * 0x9E3779B1).bitwiseAND((1 << 30) - 1)
-        return F.shiftleft(F.floor((rank + 200) * float(1 << 24)), 30) + low
+        return F.shiftleft(F.floor((rank + 200) * float(1 << 24)), 30) + step_mark(F.col(f"a{i}"), F.col(f"step{i}"))
 
     return df.groupBy(*keys).agg(*(F.min(packed(i)).alias(f"s{i}") for i in n)).select(*keys, F.array(*(F.coalesce(f"s{i}", F.lit(0)) for i in n)).alias("samples"))
 

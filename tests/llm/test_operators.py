@@ -204,6 +204,12 @@ def test_fingerprints_estimate_weighted_similarity(docs, texts, empty):
     assert fingerprints.fingerprints(empty).collect() == []
 
 
+def test_marks_of_hashes_near_the_largest_long(spark):
+    top = 2**63 - 1
+    mark = spark.range(3).select(fingerprints.step_mark(top - F.col("id"), F.col("id") * 1000))
+    assert [r[0] for r in mark.collect()] == [(top - i + 1000 * i * 0x9E3779B1) % 2**30 for i in range(3)]
+
+
 def test_leaks_allow_few_edits(spark, docs, empty):
     item = "a made up question about nothing that nobody would ever think to ask"
     texts = [f"x {item} y", f"x {item.upper().replace(' ', '  ')}", item.replace("nobody", "nobodi"), item[:40], None]

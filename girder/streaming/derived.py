@@ -16,6 +16,8 @@ from girder.streaming.runner import StreamRun, run_available
 
 # ---------------------------------------------------------------- order prices
 
+_PRICED_ORDER = T.StructType([f for f in SCHEMAS["material_orders"].fields if f.name != "ordered_on"])
+
 
 def run_purchase_cost(source: DataFrame, materials: DataFrame, run: StreamRun) -> None:
     """Price orders as they arrive (stream-static join) into an exactly-once file sink."""
@@ -26,7 +28,7 @@ def run_purchase_cost(source: DataFrame, materials: DataFrame, run: StreamRun) -
 
 def priced_orders(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The committed content of the priced-order sink (only files its log commits)."""
-    return spark.read.parquet(run.output_path("priced_orders"))
+    return spark.read.schema(_PRICED_ORDER).parquet(run.output_path("priced_orders"))
 
 
 def purchase_stream_cost(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

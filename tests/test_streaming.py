@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from girder.operators import costs
 from girder.operators.ingest import check_impacts
 from girder.plans.reference_sql import reference_sql
 from girder.sources.tables import Tables, stream_table
@@ -70,8 +71,6 @@ def test_purchase_stream_matches_batch(spark, root):
 
 
 def test_project_rollup_stream_matches_batch(spark, root):
-    from girder.operators import costs
-
     t = Tables(spark, root)
     parts = costs.job_cost_parts(t.work_shifts, t.workers, t.material_orders, t.materials)
     run = run_in_two_sessions(
@@ -110,6 +109,19 @@ def test_replayed_micro_batch_is_not_written_twice(spark, sf_small):
     assert ingest.stored_impacts(run).count() == first
 
 
+@pytest.mark.parametrize("files", [0, 3])
+def test_tables_in_folders_are_streamed_whole(spark, sf_small, tmp_path, files):
+    t = Tables(spark, sf_small)
+    (tmp_path / "material_orders.parquet").mkdir()
+    if files:
+        t.material_orders.repartition(files).write.mode("append").parquet(f"{tmp_path}/material_orders.parquet")
+    t.materials.write.parquet(f"{tmp_path}/materials.parquet")
+    found = derived.purchase_stream_cost(spark, str(tmp_path), max_files_per_trigger=1)
+    wanted = costs.purchase_cost(t.material_orders if files else t.material_orders.limit(0), t.materials)
+    assert found.columns == wanted.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, wanted.collect()), key=str)
+
+
 def test_any_number_of_batches_is_one_scan(spark):
     store = StreamRun(spark, tempfile.mkdtemp(prefix="girder-run-")).store
     for n in range(5):

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from girder.operators.ingest import check_readings
 from girder.plans import costs, ingest
 from girder.plans.loading import quarantine_name, stored_name
 from girder.plans.reference_sql import reference_sql
@@ -14,7 +15,7 @@ from girder.sources.schemas import PRIMARY_KEYS, TABLES
 from girder.sources.store import Store
 from girder.sources.tables import Tables
 from tests.compare import compare_with_sql
-from tests.rows import table
+from tests.rows import reading, table
 
 #: Job, source table, name of the checked rows, stores with their keys, and a change of a column outside the key.
 LOADS = [
@@ -71,6 +72,34 @@ def test_repeated_loads_account_for_every_row(spark, store, sf_small, tmp_path,
     assert not refused.where(F.array_contains("violations", "duplicate_key")).isEmpty()
 
 
+def test_first_arrivals_are_stored_without_another_shuffle(spark, store, sf_small, monkeypatch):
+    plans, append = {}, Store.append
+
+    def noted(self, df, name, *rest):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return append(self, df, name, *rest)
+
+    monkeypatch.setattr(Store, "append", noted)
+    ingest.reading_ingest(spark, sf_small)
+    assert "Exchange" not in plans[stored_name("sensor_readings")]
+
+
+def test_repeated_keys_are_found_without_sorting_whole_rows(spark, sf_small):
+    t = Tables(spark, sf_small)
+    plan = check_readings(t.sensor_readings, t.rooms)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2
+
+
+def test_readings_tell_whether_others_share_their_key(spark):
+    # Made-up readings: one comes again with another value, one stands alone, one is in no known room.
+    rows = [reading("a", 1, "2024-01-01", 1.0), reading("a", 1, "2024-01-01", 2.0, received="2024-01-02T12:00:00"), reading("b", 1, "2024-01-01", 1.0), reading("c", 1, "2024-01-01", 1.0, room=None)]
+    rooms = table(spark, "rooms", [{"building_id": 1, "floor_id": 0, "room_id": 1}, {"building_id": 1, "floor_id": 0, "room_id": None}])
+    found = check_readings(table(spark, "sensor_readings", rows), rooms, shared="shared")
+    assert sorted((r.serial, r.value, r.shared, r.violations) for r in found.collect()) == [
+        ("a", 1.0, True, []), ("a", 2.0, True, ["duplicate_key"]), ("b", 1.0, False, []), ("c", 1.0, False, ["missing_value", "unknown_room"])
+    ]
+
+
 def test_costs_and_progress_keep_each_other(spark, store, sf_small):
     cost = {tuple(r) for r in costs.project_cost_refresh(spark, sf_small).collect()}
     progress = {tuple(r) for r in costs.project_progress(spark, sf_small).collect()}

reading_corrections: settle corrections in one read of the checked readings

Symptom: The job read the stored, checked readings six times, after three reads of the feed, and joined them with themselves to find corrections.
Evidence: On 3.7 million readings it read 33.6 million rows, with 19 exchanges and 5 sort-merge joins. Separate scans fetched the stored reading, the later arrivals and their keys.
Fix: One chain of aggregations now finds a key's stored reading and its latest correction together. Readings whose key came once go straight to the new snapshot; rejected ones are no longer stored in between.
Effect: at 1 GB of input CPU 1360 -> 1190 s, shuffle 4.76 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 3.55 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 5435 -> 4514 s, shuffle 27.74 -> 27.22 GB, spill 12.63 -> 12.63 GB, read 48.25 -> 21.59 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1384 -> 1048 s, shuffle 7.61 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 1.94 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -51,20 +51,20 @@ def quarantine(checked: DataFrame, strict: bool = False) -> tuple[DataFrame, Dat
     return accepted, rejected
 
 
-def reading_corrections(first: DataFrame, later: DataFrame, key: list[str]) -> DataFrame:
-    """Stored rows that a later arrival corrects: ``key``, old_value, old_alarm and the whole new row in ``latest``.
+def reading_corrections(arrivals: DataFrame, key: list[str]) -> DataFrame:
+    """The stored row of each key in ``first`` and the later arrival that corrects it in ``latest``, NULL if none does.
 
-    ``first`` has the stored row of each key, ``later`` the other valid arrivals
-    with the same columns. A row that was merely sent again corrects nothing,
-    and neither do rows that differ but arrived at the same moment. Of what is
-    left, the latest arrival counts. Only rows of keys with later arrivals move.
+    ``arrivals`` has the valid arrivals; ``accepted`` marks the one stored for
+    its key, and keys without one are left out. A row that was merely sent again
+    corrects nothing, and neither do rows that differ but arrived at the same
+    moment. Of what is left, the latest arrival counts. Every step combines partial
+    results, so that arrivals are read once and a key's rows are never gathered.
     """
-    content = [c for c in first.columns if c != "received_at"]
-    affected = first.join(later.select(*key).distinct(), key, "left_semi")
+    columns = [c for c in arrivals.columns if c != "accepted"]
+    content, row = [c for c in columns if c != "received_at"], F.struct(*columns)
     # A content counts when it first arrived, be it in the stored row or later.
-    arrivals = affected.unionByName(later).groupBy(*content).agg(F.min("received_at").alias("received_at"))
-    row = F.struct(*first.columns)
-    moments = arrivals.groupBy(*key, "received_at").agg(F.min(row).alias("row"), F.count(F.lit(1)).alias("n")).where("n = 1 AND received_at IS NOT NULL")
-    latest = moments.groupBy(*key).agg(F.max_by("row", "received_at").alias("latest"))
-    old = affected.select(*key, F.col("value").alias("old_value"), F.col("is_alarm").alias("old_alarm"), F.col("received_at").alias("stored_at"))
-    return old.join(latest, key).where("latest.received_at > stored_at").drop("stored_at")
+    contents = arrivals.groupBy(*content).agg(F.min("received_at").alias("received_at"), F.max(F.when(F.col("accepted"), row)).alias("first"))
+    moments = contents.groupBy(*key, "received_at").agg(F.min(row).alias("row"), F.count(F.lit(1)).alias("n"), F.max("first").alias("first"))
+    settled = moments.groupBy(*key).agg(F.max("first").alias("first"), F.max_by("row", F.when(F.col("n") == 1, F.col("received_at"))).alias("latest"))
+    corrected = F.col("latest.received_at") > F.col("first.received_at")
+    return settled.where("first IS NOT NULL").withColumn("latest", F.when(corrected, F.col("latest")))

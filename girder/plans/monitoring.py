@@ -104,14 +104,18 @@ def open_repair_needs(spark: SparkSession, root: str) -> DataFrame:
 def reading_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Replace stored readings by corrections that arrived later; store the readings as a new snapshot and list what changed."""
     t = Tables(spark, root)
-    checked = stored(ingest.check_readings(t.sensor_readings, t.rooms, shared="shared"))
-    columns = t.sensor_readings.columns
+    checked = ingest.check_readings(t.sensor_readings, t.rooms, shared="shared")
+    valid = stored(checked.where(F.col("accepted") | F.expr(ingest.ONLY_REPEATED)).drop("violations"))
     # Only a reading whose key came again can have been corrected; all others are stored as they are.
-    alone = checked.where("accepted AND NOT shared").select(*columns)
-    first = checked.where("accepted AND shared").select(*columns)
-    replaced = stored(updates.reading_corrections(first, checked.where(ingest.ONLY_REPEATED).select(*columns), READING_KEY))
-    kept = alone.unionByName(first.join(replaced.select(*READING_KEY), READING_KEY, "left_anti"))
-    Store(spark).write_snapshot(kept.unionByName(replaced.select("latest.*")), "sensor_readings", partition_by=["sensor_kind"])
-    return replaced.select(
-        *READING_KEY, "old_value", F.col("latest.value").alias("new_value"), "old_alarm", F.col("latest.is_alarm").alias("new_alarm"), F.col("latest.received_at").alias("corrected_at")
+    alone = valid.where("NOT shared").drop("accepted", "shared")
+    settled = stored(updates.reading_corrections(valid.where("shared").drop("shared"), READING_KEY))
+    now = settled.select(F.coalesce("latest", "first").alias("now")).select("now.*")
+    Store(spark).write_snapshot(alone.unionByName(now), "sensor_readings", partition_by=["sensor_kind"])
+    return settled.where("latest IS NOT NULL").select(
+        *READING_KEY,
+        F.col("first.value").alias("old_value"),
+        F.col("latest.value").alias("new_value"),
+        F.col("first.is_alarm").alias("old_alarm"),
+        F.col("latest.is_alarm").alias("new_alarm"),
+        F.col("latest.received_at").alias("corrected_at"),
     )

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from girder.operators import advice, costs, health, readings, risk
+from girder.operators import advice, costs, health, readings, risk, updates
 from girder.plans import monitoring
 from girder.plans import risk as risk_jobs
 from girder.sources.store import Store
@@ -80,3 +80,25 @@ def test_corrections_reach_the_store(spark, tmp_path):
     assert (found.serial, found.old_value, found.new_value, found.corrected_at.day) == ("s", 5.0, 6.0, 2)
     kept = Store(spark).read_latest("sensor_readings").select("serial", "value").collect()
     assert sorted(map(tuple, kept)) == [("once", 1.0), ("s", 6.0)]
+
+
+def test_corrections_read_all_arrivals_once(spark, tmp_path):
+    at = lambda day, value, accepted=False, serial="s": reading(serial, 1, "2024-01-01", value, received=f"2024-01-0{day}T00:00:00") | {"accepted": accepted}
+    # One reading is corrected, one sent again, one was never stored.
+    rows = [at(1, 5.0, True), at(2, 6.0), at(1, -0.0, True, "again"), at(2, -0.0, serial="again"), at(1, 1.0, serial="refused")]
+    content = table(spark, "sensor_readings", rows)
+    marked = spark.createDataFrame([(*r, given["accepted"]) for r, given in zip(content.collect(), rows)], content.schema.add("accepted", "boolean"))
+    marked.write.parquet(f"{tmp_path}/arrivals")
+    found = updates.reading_corrections(spark.read.parquet(f"{tmp_path}/arrivals"), monitoring.READING_KEY)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    again, corrected = sorted(found.collect(), key=lambda r: r.serial)
+    assert again.latest is None and math.copysign(1, again.first.value) == -1
+    assert (corrected.first.value, corrected.latest.value) == (5.0, 6.0)
+
+
+def test_readings_without_a_serial_correct_nothing(spark, tmp_path):
+    rows = [reading(None, 1, "2024-01-01", value, received=f"2024-01-0{day}T00:00:00") for day, value in ((1, 1.0), (2, 2.0))]
+    table(spark, "sensor_readings", [*rows, reading("s", 1, "2024-01-01", 3.0)]).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    table(spark, "rooms", [{"building_id": 1, "floor_id": 0, "room_id": 1}]).write.parquet(f"{tmp_path}/rooms.parquet")
+    assert monitoring.reading_corrections(spark, str(tmp_path)).count() == 0
+    assert [r.serial for r in Store(spark).read_latest("sensor_readings").collect()] == ["s"]

@@ -84,6 +84,24 @@ def test_first_arrivals_are_stored_without_another_shuffle(spark, store, sf_smal
     assert "Exchange" not in plans[stored_name("sensor_readings")]
 
 
+def test_new_keys_are_stored_without_a_join(spark, store, tmp_path, monkeypatch):
+    plans, append = [], Store.append
+
+    def noted(self, df, name, *rest):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return append(self, df, name, *rest)
+
+    monkeypatch.setattr(Store, "append", noted)
+    for day in ("2024-01-01", "2024-01-02"):
+        root = f"{tmp_path}/{day}"
+        table(spark, "sensor_readings", [reading("a", 1, day, 1.0), reading(None, 1, day, 1.0)]).write.parquet(f"{root}/sensor_readings.parquet")
+        table(spark, "rooms", [{"building_id": 1, "floor_id": 0, "room_id": 1}]).write.parquet(f"{root}/rooms.parquet")
+        ingest.reading_ingest(spark, root)
+    loads = [plan for name, plan in plans if name == stored_name("sensor_readings")]
+    assert len(loads) == 2 and not any("Join" in plan for plan in loads)
+    assert store.read_batches(stored_name("sensor_readings"), "serial string, event_date date").count() == 2
+
+
 def test_repeated_keys_are_found_without_sorting_whole_rows(spark, sf_small):
     t = Tables(spark, sf_small)
     plan = check_readings(t.sensor_readings, t.rooms)._jdf.queryExecution().executedPlan().toString()
